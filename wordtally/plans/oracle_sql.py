@@ -1,0 +1,110 @@
+"""Reference SQL (DuckDB dialect) stating what the headline jobs return.
+
+Each constant is a complete query over tables registered under their own
+names (``headlines``, ``stop_entries``, ...).  The test-suite runs it next
+to the Spark job and compares the rows.  The shared prelude spells out the
+data rules once: one row per post_id, full Unicode folding (DuckDB's
+``lower`` maps the dotted capital I to a plain ``i``, so the combining dot
+that Unicode adds is spelled out), tokens as maximal runs of ASCII letters,
+and stop entries matched byte for byte.
+"""
+
+from __future__ import annotations
+
+
+def headline_prelude(stop_list: str = "extended") -> str:
+    """CTEs ``posts``, ``tokens`` (with ``position``), ``stop`` and ``kept``."""
+    return f"""
+WITH posts AS (
+  SELECT post_id, any_value(news_date) AS news_date, any_value(headline) AS headline,
+         any_value(source_host) AS source_host, any_value(fetched_at) AS fetched_at
+  FROM headlines GROUP BY post_id),
+toklists AS (
+  SELECT post_id, news_date, source_host, fetched_at,
+         regexp_extract_all(lower(replace(replace(headline, chr(304), 'i' || chr(775)),
+                                          chr(8490), 'k')), '[A-Za-z]+') AS toks
+  FROM posts),
+tokens AS (
+  SELECT post_id, news_date, source_host, fetched_at,
+         CAST(generate_subscripts(toks, 1) AS INTEGER) AS position, unnest(toks) AS word
+  FROM toklists),
+stop AS (SELECT DISTINCT entry AS word FROM stop_entries WHERE list_name = '{stop_list}'),
+kept AS (SELECT * FROM tokens WHERE word NOT IN (SELECT word FROM stop)),
+counts AS (SELECT word, count(*) AS cnt FROM kept GROUP BY word),
+ycounts AS (SELECT year(news_date) AS year, word, count(*) AS cnt FROM kept
+            WHERE news_date IS NOT NULL GROUP BY 1, 2)
+"""
+
+
+TOKENIZE_HEADLINES_SQL = headline_prelude() + "SELECT post_id, position, word FROM tokens"
+
+STOP_WORD_FILTER_SQL = headline_prelude() + "SELECT post_id, position, word FROM kept"
+
+CASE_FOLD_SQL = headline_prelude() + """
+SELECT post_id, lower(replace(replace(headline, chr(304), 'i' || chr(775)), chr(8490), 'k')) AS folded
+FROM posts WHERE headline IS NOT NULL"""
+
+SCRUB_LETTERS_SQL = headline_prelude() + """
+SELECT post_id, regexp_replace(headline, '[^A-Za-z ]', ' ', 'g') AS scrubbed
+FROM posts WHERE headline IS NOT NULL"""
+
+STOP_LIST_LOAD_SQL = """
+SELECT DISTINCT entry AS word FROM stop_entries WHERE list_name IN ('extended', 'custom_news')"""
+
+YEAR_RANGE_FILTER_SQL = headline_prelude() + """
+SELECT post_id, CAST(year(news_date) AS INTEGER) AS year FROM posts
+WHERE year(news_date) BETWEEN 2010 AND 2014"""
+
+WORD_COUNTS_SQL = headline_prelude() + "SELECT word, cnt FROM counts"
+
+YEAR_WORD_COUNTS_SQL = headline_prelude() + "SELECT CAST(year AS INTEGER) AS year, word, cnt FROM ycounts"
+
+KEPT_TOKEN_TOTAL_SQL = headline_prelude() + "SELECT count(*) AS n FROM kept"
+
+ROLLUP_YEARS_TO_TOTAL_SQL = headline_prelude() + """
+SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM ycounts GROUP BY word"""
+
+WORDS_BY_FREQUENCY_SQL = headline_prelude() + """
+SELECT row_number() OVER (ORDER BY cnt DESC, word) AS rank, word, cnt FROM counts"""
+
+TOP_WORDS_OVERALL_SQL = headline_prelude() + """
+SELECT row_number() OVER (ORDER BY cnt DESC, word) AS rank, word, cnt FROM counts
+QUALIFY rank <= 100"""
+
+TOP_WORDS_BY_YEAR_SQL = headline_prelude() + """
+SELECT CAST(year AS INTEGER) AS year,
+       row_number() OVER (PARTITION BY year ORDER BY cnt DESC, word) AS rank, word, cnt
+FROM ycounts QUALIFY rank <= 100"""
+
+TOP_K_WORDS_SQL = headline_prelude("basic") + """
+SELECT row_number() OVER (ORDER BY cnt DESC, word) AS rank, word, cnt FROM counts
+QUALIFY rank <= 1000"""
+
+TOP_WORDS_DEFAULT_SETTINGS_SQL = """
+WITH posts AS (SELECT post_id, any_value(headline) AS headline FROM headlines GROUP BY post_id),
+tokens AS (SELECT unnest(regexp_extract_all(headline, '[A-Za-z]+')) AS word FROM posts),
+counts AS (SELECT word, count(*) AS cnt FROM tokens GROUP BY word)
+SELECT row_number() OVER (ORDER BY cnt DESC, word COLLATE "C") AS rank, word, cnt FROM counts
+QUALIFY rank <= 100"""
+
+TOP_WORDS_WITH_TIES_SQL = headline_prelude() + """,
+cut AS (SELECT min(cnt) AS c FROM (SELECT cnt FROM counts ORDER BY cnt DESC, word LIMIT 100))
+SELECT CAST(rank() OVER (ORDER BY cnt DESC) AS BIGINT) AS rank, word, cnt
+FROM counts WHERE cnt >= (SELECT c FROM cut)"""
+
+TOP_WORDS_CASE_VARIANTS_SQL = """
+WITH posts AS (SELECT post_id, any_value(headline) AS headline FROM headlines GROUP BY post_id),
+tokens AS (SELECT unnest(regexp_extract_all(headline, '[A-Za-z]+')) AS word FROM posts)
+SELECT lower(word) AS word, count(DISTINCT word) AS forms, count(*) AS cnt
+FROM tokens GROUP BY lower(word) HAVING count(DISTINCT word) >= 2"""
+
+REPORT_LINES_OVERALL_SQL = headline_prelude() + """
+SELECT rank, concat(rank, ':', word, ',', cnt) AS value FROM (
+  SELECT row_number() OVER (ORDER BY cnt DESC, word) AS rank, word, cnt FROM counts
+  QUALIFY rank <= 100)"""
+
+REPORT_FILES_BY_YEAR_SQL = headline_prelude() + """
+SELECT year, rank, concat(rank, ':', word, ',', cnt) AS value FROM (
+  SELECT CAST(year AS INTEGER) AS year,
+         row_number() OVER (PARTITION BY year ORDER BY cnt DESC, word) AS rank, word, cnt
+  FROM ycounts QUALIFY rank <= 100)"""
