@@ -108,3 +108,80 @@ SELECT year, rank, concat(rank, ':', word, ',', cnt) AS value FROM (
   SELECT CAST(year AS INTEGER) AS year,
          row_number() OVER (PARTITION BY year ORDER BY cnt DESC, word) AS rank, word, cnt
   FROM ycounts QUALIFY rank <= 100)"""
+
+
+# -- post hygiene ----------------------------------------------------------
+
+POSTS_CTE = """
+WITH posts AS (
+  SELECT post_id, any_value(news_date) AS news_date, any_value(headline) AS headline,
+         any_value(source_host) AS source_host, any_value(fetched_at) AS fetched_at
+  FROM headlines GROUP BY post_id)
+"""
+
+HEADLINE_DEDUP_SQL = POSTS_CTE + """
+SELECT post_id, news_date, headline, source_host, timezone('UTC', fetched_at) AS fetched_at FROM posts"""
+
+HEADLINE_QUARANTINE_SQL = POSTS_CTE + """
+SELECT post_id, reason FROM (
+  SELECT post_id, CASE
+    WHEN news_date IS NULL THEN 'no_date'
+    WHEN headline IS NULL OR regexp_matches(headline, '^\\s*$') THEN 'no_text'
+    WHEN epoch_us(fetched_at) < datediff('day', DATE '1970-01-01', news_date) * 86400000000
+      THEN 'fetched_before_day' END AS reason
+  FROM posts) WHERE reason IS NOT NULL"""
+
+DUPLICATE_POSTS_REPORT_SQL = """
+SELECT post_id, count(*) AS copies FROM headlines GROUP BY post_id HAVING count(*) >= 2"""
+
+REPOST_GROUPS_SQL = POSTS_CTE + """
+SELECT headline, count(*) AS posts, min(news_date) AS first_date, max(news_date) AS last_date
+FROM posts WHERE headline IS NOT NULL AND headline <> ''
+GROUP BY headline HAVING count(*) >= 2"""
+
+LATE_ROWS_REPORT_SQL = POSTS_CTE + """
+SELECT news_date, count(*) AS posts,
+  count(*) FILTER (WHERE epoch_us(fetched_at) >=
+                   (datediff('day', DATE '1970-01-01', news_date) + 3) * 86400000000) AS late_posts,
+  count(*) FILTER (WHERE epoch_us(fetched_at) <
+                   datediff('day', DATE '1970-01-01', news_date) * 86400000000) AS early_posts
+FROM posts WHERE news_date IS NOT NULL GROUP BY news_date"""
+
+HOST_SHARE_REPORT_SQL = POSTS_CTE + """,
+hosts AS (SELECT regexp_replace(lower(source_host), '^www\\.', '') AS host, count(*) AS posts
+          FROM posts WHERE source_host IS NOT NULL GROUP BY 1)
+SELECT row_number() OVER (ORDER BY posts DESC, host) AS rank, host, posts,
+       posts / (SELECT sum(posts) FROM hosts) AS share
+FROM hosts QUALIFY rank <= 20"""
+
+DAILY_POST_COUNTS_SQL = POSTS_CTE + """,
+days AS (SELECT CAST(d AS DATE) AS news_date
+         FROM generate_series(DATE '2008-06-08', DATE '2016-07-01', INTERVAL 1 DAY) t(d))
+SELECT days.news_date, count(posts.post_id) AS posts
+FROM days LEFT JOIN posts ON posts.news_date = days.news_date GROUP BY days.news_date"""
+
+DATED_LINES_EXPORT_SQL = POSTS_CTE + """
+SELECT post_id, CAST(year(news_date) AS INTEGER) AS year,
+       strftime(news_date, '%Y/%m/%d') || ' ' || regexp_replace(headline, '\\r\\n|\\r|\\n', ' ', 'g') AS line
+FROM posts WHERE news_date IS NOT NULL AND headline IS NOT NULL"""
+
+
+# -- count shards ----------------------------------------------------------
+
+EFFECTIVE_SHARDS_CTE = """
+WITH latest AS (SELECT shard, max(written_at) AS written_at FROM count_shards GROUP BY shard),
+eff AS (SELECT DISTINCT c.shard, c.written_at, c.case_sensitive, c.year, c.word, c.cnt
+        FROM count_shards c JOIN latest l ON c.shard = l.shard AND c.written_at = l.written_at)
+"""
+
+MERGE_COUNT_SHARDS_SQL = EFFECTIVE_SHARDS_CTE + """
+SELECT year, word, CAST(sum(cnt) AS BIGINT) AS cnt FROM eff GROUP BY year, word"""
+
+SHARD_DELIVERY_UPSERT_SQL = EFFECTIVE_SHARDS_CTE + """
+SELECT shard, year, word, timezone('UTC', written_at) AS written_at, cnt FROM eff"""
+
+TOP_WORDS_FROM_COUNT_SHARDS_SQL = EFFECTIVE_SHARDS_CTE + """,
+merged AS (SELECT year, word, CAST(sum(cnt) AS BIGINT) AS cnt FROM eff
+           WHERE NOT case_sensitive AND year IS NOT NULL GROUP BY year, word)
+SELECT year, row_number() OVER (PARTITION BY year ORDER BY cnt DESC, word) AS rank, word, cnt
+FROM merged QUALIFY rank <= 100"""

@@ -1,0 +1,37 @@
+"""Stored Parquet tables updated by partition.
+
+Updates never rewrite a whole table: the new content of the affected
+partitions is computed, written to the shared checkpoint folder (which also
+cuts the lineage back to the table being replaced), and then swapped in with
+Spark's dynamic partition overwrite.  Partitions that a batch does not touch
+are left as they are, and a partition either has its old or its new content.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wordtally.session import checkpoint_root
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored table at ``path``, or an empty one with ``schema``."""
+    if table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def overwrite_partitions(new_rows: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions of ``path`` that ``new_rows`` holds values for."""
+    spark = new_rows.sparkSession
+    checkpoint_root(spark)
+    staged = new_rows.checkpoint(eager=True)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
