@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from wordtally.session import checkpoint_root
 
 
+# Decimal places a floating score keeps when it is used to order rows.
+# Scores that are mathematically equal (2 ln 3 and ln 9, say) can differ in
+# their last bits; rounding makes them tie, so the tie columns decide.
+SCORE_DECIMALS = 9
+
+
+def score_key(score) -> F.Column:
+    """A floating score rounded for ordering (see SCORE_DECIMALS)."""
+    c = F.col(score) if isinstance(score, str) else score
+    return F.round(c, SCORE_DECIMALS)
+
+
 def frequency_order(cnt_col: str = "cnt", ties=("word",)):
     """Count descending, then the tie columns ascending (by code point)."""
     return [F.col(cnt_col).desc()] + [F.col(t).asc() for t in ties]

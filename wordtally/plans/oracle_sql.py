@@ -185,3 +185,183 @@ merged AS (SELECT year, word, CAST(sum(cnt) AS BIGINT) AS cnt FROM eff
            WHERE NOT case_sensitive AND year IS NOT NULL GROUP BY year, word)
 SELECT year, row_number() OVER (PARTITION BY year ORDER BY cnt DESC, word) AS rank, word, cnt
 FROM merged QUALIFY rank <= 100"""
+
+
+# -- periods, hosts and days -----------------------------------------------
+
+TOP_WORDS_BY_MONTH_SQL = headline_prelude() + """,
+mcounts AS (SELECT year(news_date) AS year, month(news_date) AS month, word, count(*) AS cnt
+            FROM kept WHERE news_date IS NOT NULL GROUP BY ALL)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       row_number() OVER (PARTITION BY year, month ORDER BY cnt DESC, word) AS rank, word, cnt
+FROM mcounts QUALIFY rank <= 10"""
+
+WEEKLY_TOP_WORDS_SQL = headline_prelude() + """,
+wcounts AS (SELECT CAST(date_trunc('week', news_date) AS DATE) AS week_start, word, count(*) AS cnt
+            FROM kept WHERE news_date IS NOT NULL GROUP BY ALL)
+SELECT week_start, row_number() OVER (PARTITION BY week_start ORDER BY cnt DESC, word) AS rank, word, cnt
+FROM wcounts QUALIFY rank <= 10"""
+
+TOP_WORDS_BY_SOURCE_HOST_SQL = headline_prelude() + """,
+hcounts AS (SELECT regexp_replace(lower(source_host), '^www\\.', '') AS host, word, count(*) AS cnt
+            FROM kept WHERE source_host IS NOT NULL GROUP BY ALL)
+SELECT host, row_number() OVER (PARTITION BY host ORDER BY cnt DESC, word) AS rank, word, cnt
+FROM hcounts QUALIFY rank <= 10"""
+
+DAILY_WORD_COUNTS_SQL = headline_prelude() + """
+SELECT news_date, word, count(*) AS cnt FROM kept WHERE news_date IS NOT NULL GROUP BY ALL"""
+
+WORD_BURST_DAYS_SQL = headline_prelude() + """,
+daily AS (SELECT news_date, word, count(*) AS cnt FROM kept WHERE news_date IS NOT NULL GROUP BY ALL),
+based AS (
+  SELECT news_date, word, cnt,
+         coalesce(sum(cnt) OVER (PARTITION BY word ORDER BY news_date
+                  RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 28.0 AS baseline
+  FROM daily)
+SELECT news_date, word, cnt, baseline FROM based WHERE cnt >= 10 AND cnt >= 4 * baseline"""
+
+WORD_LOOKUP_BY_YEAR_SQL = headline_prelude() + """,
+years AS (SELECT DISTINCT year(news_date) AS year FROM posts WHERE news_date IS NOT NULL),
+listed AS (SELECT unnest(['oil', 'war', 'police', 'election', 'vaccine']) AS word),
+c AS (SELECT year(news_date) AS year, word, count(*) AS cnt FROM tokens
+      WHERE news_date IS NOT NULL AND word IN (SELECT word FROM listed) GROUP BY ALL)
+SELECT CAST(y.year AS INTEGER) AS year, l.word, coalesce(c.cnt, 0) AS cnt
+FROM years y CROSS JOIN listed l LEFT JOIN c ON c.year = y.year AND c.word = l.word"""
+
+WORD_SHARE_BY_YEAR_SQL = headline_prelude() + """,
+top AS (SELECT word FROM counts ORDER BY cnt DESC, word LIMIT 100),
+totals AS (SELECT year(news_date) AS year, count(*) AS total FROM kept
+           WHERE news_date IS NOT NULL GROUP BY 1)
+SELECT CAST(t.year AS INTEGER) AS year, w.word, coalesce(y.cnt, 0) AS cnt,
+       coalesce(y.cnt, 0) / t.total AS share
+FROM totals t CROSS JOIN top w LEFT JOIN ycounts y ON y.year = t.year AND y.word = w.word"""
+
+
+# -- comparisons between years ---------------------------------------------
+
+YEARS_CTE = """,
+yrs AS (SELECT DISTINCT year(news_date) AS year FROM posts WHERE news_date IS NOT NULL),
+yranked AS (
+  SELECT year, row_number() OVER (PARTITION BY year ORDER BY cnt DESC, word) AS rank, word, cnt
+  FROM ycounts QUALIFY rank <= 100)
+"""
+
+TFIDF_KEYWORDS_BY_YEAR_SQL = headline_prelude() + """,
+scored AS (
+  SELECT year, word, cnt,
+         cnt * ln((SELECT count(DISTINCT year) FROM ycounts) / count(*) OVER (PARTITION BY word)) AS score
+  FROM ycounts)
+SELECT CAST(year AS INTEGER) AS year,
+       row_number() OVER (PARTITION BY year ORDER BY round(score, 9) DESC, word) AS rank, word, cnt, score
+FROM scored WHERE score > 0 QUALIFY rank <= 20"""
+
+RISING_WORDS_BY_YEAR_SQL = headline_prelude() + YEARS_CTE + """,
+changes AS (
+  SELECT c.year, c.word, c.cnt, coalesce(p.cnt, 0) AS prev_cnt, c.cnt - coalesce(p.cnt, 0) AS delta
+  FROM ycounts c LEFT JOIN ycounts p ON p.year = c.year - 1 AND p.word = c.word
+  WHERE c.year - 1 IN (SELECT year FROM yrs))
+SELECT CAST(year AS INTEGER) AS year, row_number() OVER (PARTITION BY year ORDER BY delta DESC, word) AS rank,
+       word, cnt, prev_cnt, delta
+FROM changes WHERE delta > 0 QUALIFY rank <= 20"""
+
+NEW_WORDS_BY_YEAR_SQL = headline_prelude() + YEARS_CTE + """,
+firsts AS (SELECT word, min(year) AS year FROM ycounts GROUP BY word)
+SELECT CAST(y.year AS INTEGER) AS year, count(f.word) AS new_words
+FROM yrs y LEFT JOIN firsts f ON f.year = y.year GROUP BY y.year"""
+
+YEAR_SUMMARY_SQL = headline_prelude() + """,
+p AS (SELECT year(news_date) AS year, count(*) AS posts FROM posts WHERE news_date IS NOT NULL GROUP BY 1),
+t AS (SELECT year(news_date) AS year, count(*) AS tokens FROM tokens WHERE news_date IS NOT NULL GROUP BY 1),
+k AS (SELECT year, sum(cnt) AS kept_tokens, count(*) AS distinct_words,
+             count(*) FILTER (WHERE cnt = 1) AS hapax FROM ycounts GROUP BY year)
+SELECT CAST(p.year AS INTEGER) AS year, p.posts, coalesce(t.tokens, 0) AS tokens,
+       CAST(coalesce(k.kept_tokens, 0) AS BIGINT) AS kept_tokens,
+       coalesce(k.distinct_words, 0) AS distinct_words, coalesce(k.hapax, 0) AS hapax
+FROM p LEFT JOIN t ON t.year = p.year LEFT JOIN k ON k.year = p.year"""
+
+VOCABULARY_OVERLAP_BETWEEN_YEARS_SQL = headline_prelude() + YEARS_CTE + """,
+sizes AS (SELECT year, count(*) AS n FROM yranked GROUP BY year),
+shared AS (SELECT a.year, count(*) AS shared FROM yranked a JOIN yranked b
+           ON b.year = a.year - 1 AND b.word = a.word GROUP BY a.year)
+SELECT CAST(y.year AS INTEGER) AS year, coalesce(s.shared, 0) AS shared,
+       CASE WHEN coalesce(a.n, 0) + coalesce(b.n, 0) - coalesce(s.shared, 0) > 0
+            THEN coalesce(s.shared, 0) / (coalesce(a.n, 0) + coalesce(b.n, 0) - coalesce(s.shared, 0))
+            ELSE 0.0 END AS jaccard
+FROM yrs y LEFT JOIN sizes a ON a.year = y.year LEFT JOIN sizes b ON b.year = y.year - 1
+LEFT JOIN shared s ON s.year = y.year
+WHERE y.year - 1 IN (SELECT year FROM yrs)"""
+
+RANK_CHANGES_BETWEEN_YEARS_SQL = headline_prelude() + YEARS_CTE + """
+SELECT CAST(a.year AS INTEGER) AS year, a.word, a.rank, b.rank AS prev_rank, b.rank - a.rank AS change
+FROM yranked a LEFT JOIN yranked b ON b.year = a.year - 1 AND b.word = a.word
+WHERE a.year - 1 IN (SELECT year FROM yrs)"""
+
+HEADLINE_LENGTH_STATS_BY_YEAR_SQL = headline_prelude() + """,
+lens AS (SELECT year(news_date) AS year, coalesce(len(toks), 0) AS length
+         FROM toklists WHERE news_date IS NOT NULL),
+ordered AS (SELECT year, length, row_number() OVER (PARTITION BY year ORDER BY length) AS pos,
+                   count(*) OVER (PARTITION BY year) AS n FROM lens)
+SELECT CAST(year AS INTEGER) AS year, count(*) AS posts, min(length) AS min_tokens,
+       max(length) FILTER (WHERE pos = CAST(ceil(n / 2.0) AS BIGINT)) AS median_tokens,
+       avg(length) AS avg_tokens, max(length) AS max_tokens
+FROM ordered GROUP BY year"""
+
+
+# -- phrases and associations ----------------------------------------------
+
+BIGRAMS_CTE = """,
+pairs AS (SELECT post_id, news_date, word AS first,
+                 lead(word) OVER (PARTITION BY post_id ORDER BY position) AS second FROM kept)
+"""
+
+TOP_BIGRAMS_OVERALL_SQL = headline_prelude() + BIGRAMS_CTE + """,
+bc AS (SELECT first, second, count(*) AS cnt FROM pairs WHERE second IS NOT NULL GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY cnt DESC, first, second) AS rank, first, second, cnt
+FROM bc QUALIFY rank <= 100"""
+
+TOP_BIGRAMS_BY_YEAR_SQL = headline_prelude() + BIGRAMS_CTE + """,
+bc AS (SELECT year(news_date) AS year, first, second, count(*) AS cnt FROM pairs
+       WHERE second IS NOT NULL AND news_date IS NOT NULL GROUP BY ALL)
+SELECT CAST(year AS INTEGER) AS year,
+       row_number() OVER (PARTITION BY year ORDER BY cnt DESC, first, second) AS rank, first, second, cnt
+FROM bc QUALIFY rank <= 20"""
+
+WORD_DOCUMENT_FREQUENCY_SQL = headline_prelude() + """,
+dfs AS (SELECT word, count(DISTINCT post_id) AS posts FROM kept GROUP BY word)
+SELECT row_number() OVER (ORDER BY posts DESC, word) AS rank, word, posts FROM dfs QUALIFY rank <= 100"""
+
+POST_WORDS_CTE = """,
+pw AS (SELECT DISTINCT post_id, word FROM kept),
+dfs AS (SELECT word, count(*) AS posts FROM pw GROUP BY word)
+"""
+
+WORD_COOCCURRENCE_TOP_PAIRS_SQL = headline_prelude() + POST_WORDS_CTE + """,
+pc AS (SELECT a.word AS word1, b.word AS word2, count(*) AS posts
+       FROM pw a JOIN pw b ON a.post_id = b.post_id AND a.word < b.word GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY posts DESC, word1, word2) AS rank, word1, word2, posts
+FROM pc QUALIFY rank <= 100"""
+
+WORD_SIMILARITY_NEIGHBORS_SQL = headline_prelude() + POST_WORDS_CTE + """,
+top AS (SELECT word FROM counts ORDER BY cnt DESC, word LIMIT 100),
+both_ AS (SELECT a.word AS word, b.word AS neighbor, count(*) AS n
+          FROM pw a JOIN pw b ON a.post_id = b.post_id AND a.word <> b.word
+          WHERE a.word IN (SELECT word FROM top) GROUP BY ALL),
+sim AS (SELECT x.word, x.neighbor, x.n / sqrt(da.posts * db.posts) AS similarity
+        FROM both_ x JOIN dfs da ON da.word = x.word JOIN dfs db ON db.word = x.neighbor)
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY round(similarity, 9) DESC, neighbor) AS rank,
+       neighbor, similarity
+FROM sim QUALIFY rank <= 5"""
+
+
+# -- stop lists ------------------------------------------------------------
+
+STOP_LIST_COVERAGE_SQL = headline_prelude() + """
+SELECT s.word AS entry, count(t.word) AS removed
+FROM stop s LEFT JOIN tokens t ON t.word = s.word GROUP BY s.word"""
+
+STOP_LIST_COMPARE_SQL = """
+WITH a AS (SELECT DISTINCT entry FROM stop_entries WHERE list_name = 'basic'),
+b AS (SELECT DISTINCT entry FROM stop_entries WHERE list_name = 'extended')
+SELECT entry, 'basic' AS only_in FROM (SELECT entry FROM a EXCEPT SELECT entry FROM b)
+UNION ALL
+SELECT entry, 'extended' AS only_in FROM (SELECT entry FROM b EXCEPT SELECT entry FROM a)"""
