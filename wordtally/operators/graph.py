@@ -41,45 +41,58 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     return labels
 
 
-def pagerank(edges: DataFrame, by=(), damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 200, check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, by=(), damping: float = 0.85, tolerance: float = 1e-9,
+             max_iterations: int = 300, check_every: int = 10) -> DataFrame:
     """``(by..., node, score)``: weighted PageRank of each graph in ``edges``.
 
     ``edges`` holds directed ``(by..., src, dst, weight)``; each graph (one
     per ``by`` value) solves s(a) = (1 - d) / N + d * sum over edges b->a of
     s(b) * w(b, a) / W(b), W(b) being the total weight leaving b.  Iterates
     until the largest change of a score is below ``tolerance``.
+
+    The normalised edges are hash-partitioned by their source node and the
+    scores by node, with the same partition count, and both are kept in the
+    checkpoint folder; an iteration then joins them in place and shuffles
+    only the per-node contribution sums.  Iterations run in chains of
+    ``check_every`` inside one plan, and each chain's result is checkpointed
+    and compared with the previous one.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     by = list(by)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy(*by, "src").agg(F.sum("weight").alias("_W"))
     norm = (edges.join(out_w, [*by, "src"])
-            .select(*by, "src", "dst", (F.col("weight") / F.col("_W")).alias("_p"))
-            .checkpoint(eager=True))
-    nodes = norm.select(*by, F.col("src").alias("node")).unionByName(
-        norm.select(*by, F.col("dst").alias("node"))).distinct()
+            .select(*by, F.col("src").alias("node"), "dst", (F.col("weight") / F.col("_W")).alias("_p"))
+            .repartition(parts, *by, "node").checkpoint(eager=True))
+    nodes = (norm.select(*by, "node").unionByName(norm.select(*by, F.col("dst").alias("node")))
+             .distinct().join(out_w.withColumnRenamed("src", "node"), [*by, "node"], "left")
+             .withColumn("_W", F.coalesce("_W", F.lit(0.0))))
     if by:
-        base = nodes.join(nodes.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")), by)
+        totals = nodes.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.sum("_W").alias("_T"))
+        base = nodes.join(totals, by)
     else:
-        base = nodes.withColumn("_n", nodes.agg(F.count(F.lit(1))).scalar())
-    base = base.select(*by, "node", ((1.0 - damping) / F.col("_n")).alias("_base"),
-                       (1.0 / F.col("_n")).alias("score")).checkpoint(eager=True)
+        base = (nodes.withColumn("_n", nodes.agg(F.count(F.lit(1))).scalar())
+                .withColumn("_T", nodes.agg(F.sum("_W")).scalar()))
+    # Start from the weighted degree share: for undirected graphs it is the
+    # walk's stationary distribution, close to the answer, so fewer rounds.
+    base = (base.select(*by, "node", ((1.0 - damping) / F.col("_n")).alias("_base"),
+                        (F.col("_W") / F.col("_T")).alias("score"))
+            .repartition(parts, *by, "node").checkpoint(eager=True))
     scores = base
+    last_checked = base
     for i in range(1, max_iterations + 1):
-        contrib = (norm.join(scores.select(*by, F.col("node").alias("src"), "score"), [*by, "src"])
-                   .groupBy(*by, F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("score") * F.col("_p")).alias("_in")))
-        nxt = (base.select(*by, "node", "_base").join(contrib, [*by, "node"], "left")
-               .select(*by, "node", "_base",
-                       (F.col("_base") + damping * F.coalesce("_in", F.lit(0.0))).alias("score")))
+        contrib = (norm.join(scores.select(*by, "node", "score"), [*by, "node"])
+                   .groupBy(*by, "dst").agg(F.sum(F.col("score") * F.col("_p")).alias("_in"))
+                   .withColumnRenamed("dst", "node"))
+        scores = (base.select(*by, "node", "_base").join(contrib, [*by, "node"], "left")
+                  .select(*by, "node", "_base",
+                          (F.col("_base") + damping * F.coalesce("_in", F.lit(0.0))).alias("score")))
         if i % check_every == 0 or i == max_iterations:
-            nxt = nxt.checkpoint(eager=True)
-            delta = (nxt.join(scores.select(*by, "node", F.col("score").alias("_old")), [*by, "node"])
+            scores = scores.checkpoint(eager=True)
+            delta = (scores.join(last_checked.select(*by, "node", F.col("score").alias("_old")), [*by, "node"])
                      .agg(F.max(F.abs(F.col("score") - F.col("_old")))).collect()[0][0])
-            scores = nxt
+            last_checked = scores
             if delta is None or delta < tolerance:
                 break
-        else:
-            scores = nxt
     return scores.select(*by, "node", "score")
