@@ -35,3 +35,22 @@ def overwrite_partitions(new_rows: DataFrame, path: str, partition_col: str) ->
     staged = new_rows.checkpoint(eager=True)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+
+
+def upsert_rows(changed: DataFrame, path: str, keys, partition_col: str, schema: str) -> None:
+    """Insert or replace rows of the stored table at ``path`` by ``keys``.
+
+    ``changed`` holds the new values of some keys.  Only the partitions named
+    by its ``partition_col`` values are rewritten: their rows without a
+    changed key are kept, the changed rows replace or join them.  Applying
+    the same rows twice leaves the table as after the first time.
+    """
+    spark = changed.sparkSession
+    keys = list(keys)
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    changed = changed.select(*columns)
+    stored = read_stored(spark, path, schema).select(*columns)
+    touched = changed.select(partition_col).distinct()
+    kept = (stored.join(touched, partition_col, "left_semi")
+            .join(changed.select(*keys), keys, "left_anti"))
+    overwrite_partitions(kept.unionByName(changed), path, partition_col)
