@@ -17,11 +17,16 @@ HEADLINE_COLUMNS = ["post_id", "news_date", "headline", "source_host", "fetched_
 def distinct_posts(headlines: DataFrame) -> DataFrame:
     """Drop re-delivered copies: one row per post_id.
 
-    This is a hash aggregation on post_id with a map-side partial step, so
-    copies inside one input split are dropped before the shuffle.  Select
-    only the needed columns before calling it so the shuffle stays narrow.
+    Copies of a post are equal in every column, so after hash-partitioning
+    the rows by post_id a hash-aggregated DISTINCT over the selected columns
+    leaves one row per post.  That is the job's one shuffle of post rows;
+    no sort is needed (``dropDuplicates(["post_id"])`` would keep the first
+    string of each group and force a sort-based aggregation), and the
+    result stays partitioned by post_id, so per-post steps downstream
+    (bigrams, word sets) need no further exchange.  Select only the needed
+    columns before calling it so the shuffle stays narrow.
     """
-    return headlines.dropDuplicates(["post_id"])
+    return headlines.repartition("post_id").distinct()
 
 
 def read_posts(spark: SparkSession, data_dir: str, columns=("post_id", "headline")) -> DataFrame:

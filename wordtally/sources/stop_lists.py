@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from wordtally.sources.tables import read_table
 
 
+# Stop lists up to this many rows are de-duplicated in a single task.
+SINGLE_PARTITION_ROWS = 1_000_000
+
+
 @dataclass(frozen=True)
 class StopWords:
     """A set of stop entries with an upper bound on its size.
@@ -38,8 +42,12 @@ def stop_words_from_entries(entries: DataFrame, lists) -> StopWords:
     missing = [name for name in lists if name not in sizes]
     if missing:
         raise ValueError(f"unknown or empty stop list(s): {', '.join(missing)}")
-    words = chosen.where(F.col("entry").isNotNull()).select(F.col("entry").alias("word")).distinct()
-    return StopWords(words, int(sum(sizes.values())))
+    bound = int(sum(sizes.values()))
+    words = chosen.where(F.col("entry").isNotNull()).select(F.col("entry").alias("word"))
+    if bound <= SINGLE_PARTITION_ROWS:
+        # A list this small is de-duplicated in one task, without a shuffle.
+        words = words.coalesce(1)
+    return StopWords(words.distinct(), bound)
 
 
 def load_stop_words(spark: SparkSession, data_dir: str, lists) -> StopWords:
