@@ -49,6 +49,21 @@ def duck(sf_dir):
     con.close()
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd_dir}/{t}.parquet'")
+    yield con
+    con.close()
+
+
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="wordtally-run-")

@@ -38,6 +38,11 @@ def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
     same_rows(job(spark, sf_dir), duck, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_duck, job, sql):
+    same_rows(job(spark, odd_dir), odd_duck, sql)
+
+
 def test_counts_laws(spark, sf_dir):
     counts = H.word_counts(spark, sf_dir)
     total = H.kept_token_total(spark, sf_dir).collect()[0]["n"]

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtally.operators.joins import broadcast_if_small
 
 DELIVERY_KEY = ["shard", "written_at"]
 
@@ -20,7 +19,10 @@ def latest_deliveries(shards: DataFrame) -> DataFrame:
     """``(shard, written_at)`` of each shard's newest delivery.
 
     One row per shard; the aggregation is partial per task, so a shard with
-    a third of all rows costs one row per task before the shuffle.
+    a third of all rows costs one row per task before the shuffle.  Joins
+    with it are left to adaptive execution, which broadcasts it at run time
+    when its measured size is small and keeps a shuffle join otherwise,
+    without an extra pass to count it first.
     """
     return shards.groupBy("shard").agg(F.max("written_at").alias("written_at"))
 
@@ -31,8 +33,7 @@ def effective_rows(shards: DataFrame) -> DataFrame:
     Within one delivery a (year, word) pair occurs once, so dropping
     duplicates on (shard, written_at, year, word) keeps exactly one copy.
     """
-    latest = broadcast_if_small(latest_deliveries(shards))
-    newest = shards.join(latest, DELIVERY_KEY, "left_semi")
+    newest = shards.join(latest_deliveries(shards), DELIVERY_KEY, "left_semi")
     return newest.dropDuplicates(["shard", "written_at", "year", "word"])
 
 
@@ -44,7 +45,6 @@ def merged_counts(shards: DataFrame) -> DataFrame:
     removal and the sum then both run on that partitioning, so the job
     shuffles the rows once.
     """
-    latest = broadcast_if_small(latest_deliveries(shards))
-    newest = shards.join(latest, DELIVERY_KEY, "left_semi").repartition("year", "word")
+    newest = shards.join(latest_deliveries(shards), DELIVERY_KEY, "left_semi").repartition("year", "word")
     single = newest.dropDuplicates(["year", "word", "shard", "written_at"])
     return single.groupBy("year", "word").agg(F.sum("cnt").cast("long").alias("cnt"))
