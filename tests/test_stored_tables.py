@@ -1,0 +1,39 @@
+"""Versioned stored tables: upserts by key, null keys, and unfinished versions."""
+
+from __future__ import annotations
+
+import os
+
+from conftest import rows_of
+
+from wordtally.sinks.stored_tables import committed_versions, read_stored, upsert_rows, write_version
+
+SCHEMA = "word string, cnt bigint, year int"
+
+
+def test_upserts_replace_by_key_and_keep_other_partitions(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "counts")
+    first = spark.createDataFrame([("a", 1, 2008), ("b", 2, 2008), ("c", 3, 2009), (None, 4, None)], SCHEMA)
+    upsert_rows(first, table, ["year", "word"], "year", SCHEMA)
+    change = spark.createDataFrame([("a", 10, 2008), ("d", 5, 2008), (None, 7, None)], SCHEMA)
+    upsert_rows(change, table, ["year", "word"], "year", SCHEMA)
+    upsert_rows(change, table, ["year", "word"], "year", SCHEMA)
+    got = [tuple(r) for r in read_stored(spark, table, SCHEMA, "year").select("year", "word", "cnt").collect()]
+    assert sorted(got, key=str) == sorted([(2008, "a", 10), (2008, "b", 2), (2008, "d", 5), (2009, "c", 3),
+                                           (None, None, 7)], key=str)
+    assert committed_versions(spark, table) == [1, 2, 3]
+
+
+def test_unfinished_version_is_ignored(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "snap")
+    write_version(spark.createDataFrame([("x", 1, 2010)], SCHEMA), table)
+    # An update that died before its commit marker: data files but no marker.
+    spark.createDataFrame([("y", 2, 2010)], SCHEMA).write.parquet(os.path.join(table, "v=2"))
+    assert rows_of(read_stored(spark, table, SCHEMA)) == [("x", 1, 2010)]
+    write_version(spark.createDataFrame([("z", 3, 2011)], SCHEMA), table)
+    assert rows_of(read_stored(spark, table, SCHEMA)) == [("z", 3, 2011)]
+    assert committed_versions(spark, table) == [1, 3]
+
+
+def test_absent_table_reads_empty(spark, scratch_dir):
+    assert read_stored(spark, os.path.join(scratch_dir, "none"), SCHEMA, "year").count() == 0

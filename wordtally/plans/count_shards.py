@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtally.operators.ranking import top_k
 from wordtally.session import new_work_dir
-from wordtally.sinks.stored_tables import overwrite_partitions, read_stored
+from wordtally.sinks.stored_tables import read_stored, write_version
 from wordtally.sources.count_shards import effective_rows, merged_counts
 from wordtally.sources.tables import read_table
 
@@ -37,19 +37,19 @@ def upsert_shard_deliveries(deliveries: DataFrame, table_path: str) -> None:
     shard.  For every shard in ``deliveries`` the newest delivery among the
     stored and the incoming ones wins and replaces all of the shard's rows;
     a delivery applied twice, or an older one applied later, changes
-    nothing.  Only the partitions of the incoming shards are rewritten.
+    nothing.  Only the partitions of the incoming shards get a new version.
     """
     spark = deliveries.sparkSession
     incoming = deliveries.select("shard", "year", "word", "written_at", "cnt")
-    stored = read_stored(spark, table_path, SHARD_TABLE_SCHEMA).select(
+    stored = read_stored(spark, table_path, SHARD_TABLE_SCHEMA, "shard").select(
         "shard", "year", "word", "written_at", "cnt")
     touched = incoming.select("shard").distinct()
     candidates = incoming.unionByName(stored.join(touched, "shard", "left_semi"))
-    overwrite_partitions(effective_rows(candidates), table_path, "shard")
+    write_version(effective_rows(candidates), table_path, "shard")
 
 
 def read_shard_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_stored(spark, table_path, SHARD_TABLE_SCHEMA).select(
+    return read_stored(spark, table_path, SHARD_TABLE_SCHEMA, "shard").select(
         "shard", "year", "word", "written_at", "cnt")
 
 

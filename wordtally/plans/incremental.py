@@ -3,9 +3,9 @@
 The store is a Parquet table partitioned by year.  Each year partition holds
 two kinds of rows: count rows ``(word, cnt)`` and ledger rows
 ``(merged_day)`` naming the days already added.  Counts and ledger of a year
-are rewritten together in one partition overwrite, so after a stop the
-store either has a day's counts and its ledger row or neither; merging the
-day again then adds it exactly once.
+are written together in one committed version of its partition, so after a
+stop the store either has a day's counts and its ledger row or neither;
+merging the day again then adds it exactly once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from wordtally.operators.joins import broadcast_if_small
 from wordtally.operators.tokens import kept_tokens
 from wordtally.plans.corpus import DEFAULT_STOP_LIST, dated_posts
 from wordtally.session import new_work_dir
-from wordtally.sinks.stored_tables import overwrite_partitions, read_stored
+from wordtally.sinks.stored_tables import read_stored, write_version
 from wordtally.sources.stop_lists import load_stop_words
 
 STORE_SCHEMA = "word string, cnt bigint, merged_day date, year int"
@@ -26,13 +26,13 @@ STORE_SCHEMA = "word string, cnt bigint, merged_day date, year int"
 
 def merged_days(spark: SparkSession, store_dir: str) -> DataFrame:
     """``(year, merged_day)``: the ledger of days already in the store."""
-    stored = read_stored(spark, store_dir, STORE_SCHEMA)
+    stored = read_stored(spark, store_dir, STORE_SCHEMA, "year")
     return stored.where(F.col("merged_day").isNotNull()).select("year", "merged_day")
 
 
 def merged_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """``(year, word, cnt)``: the stored totals."""
-    stored = read_stored(spark, store_dir, STORE_SCHEMA)
+    stored = read_stored(spark, store_dir, STORE_SCHEMA, "year")
     return stored.where(F.col("word").isNotNull()).select("year", "word", "cnt")
 
 
@@ -43,7 +43,7 @@ def merge_days(spark: SparkSession, data_dir: str, store_dir: str, days: DataFra
     ``days`` holds a ``news_date`` column (all days with posts if None).
     Days already in the ledger are skipped, so re-running a day, or a batch
     of days, changes nothing.  Only the partitions of the years those days
-    belong to are rewritten.  Returns the newly merged days.
+    belong to get a new version.  Returns the newly merged days.
     """
     posts = dated_posts(spark, data_dir)
     if days is not None:
@@ -56,7 +56,7 @@ def merge_days(spark: SparkSession, data_dir: str, store_dir: str, days: DataFra
     stop = load_stop_words(spark, data_dir, stop_list)
     delta = count_words(kept_tokens(fresh, stop, "headline", keep=("year",)), by=("year",))
     touched = F.broadcast(new_days.select("year").distinct())
-    stored = read_stored(spark, store_dir, STORE_SCHEMA).join(touched, "year", "left_semi")
+    stored = read_stored(spark, store_dir, STORE_SCHEMA, "year").join(touched, "year", "left_semi")
     old_counts = stored.where(F.col("word").isNotNull()).select("year", "word", "cnt")
     totals = (old_counts.unionByName(delta).groupBy("year", "word")
               .agg(F.sum("cnt").cast("long").alias("cnt"))
@@ -65,7 +65,7 @@ def merge_days(spark: SparkSession, data_dir: str, store_dir: str, days: DataFra
                    .unionByName(new_days)
                    .select(F.lit(None).cast("string").alias("word"), F.lit(None).cast("long").alias("cnt"),
                            "merged_day", "year"))
-    overwrite_partitions(totals.unionByName(ledger_rows), store_dir, "year")
+    write_version(totals.unionByName(ledger_rows), store_dir, "year")
     return new_days
 
 

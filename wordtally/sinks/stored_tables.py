@@ -1,56 +1,129 @@
-"""Stored Parquet tables updated by partition.
+"""Stored tables that are updated by partition and never rewritten in place.
 
-Updates never rewrite a whole table: the new content of the affected
-partitions is computed, written to the shared checkpoint folder (which also
-cuts the lineage back to the table being replaced), and then swapped in with
-Spark's dynamic partition overwrite.  Partitions that a batch does not touch
-are left as they are, and a partition either has its old or its new content.
+A stored table is a folder of versions.  Each update writes only the
+partitions it changes into a new folder ``v=<n>`` (a whole-table snapshot
+when the table has no partition column) and then drops an empty commit
+marker ``_commits/v=<n>``.  Readers take, for every partition value, the
+newest committed version that holds it.  So an update never deletes or
+overwrites files, a reader sees either all of an update or none of it, and
+an update that died before its marker is ignored.  Old versions stay for
+the owner of the table to expire.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordtally.session import checkpoint_root
+COMMITS = "_commits"
+# Folder name Spark gives the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _child_names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def _versions(names) -> list[int]:
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Versions of ``table`` whose update finished, oldest first."""
+    return _versions(_child_names(spark, f"{table}/{COMMITS}"))
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    return bool(committed_versions(spark, table))
 
 
-def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The stored table at ``path``, or an empty one with ``schema``."""
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def write_version(rows: DataFrame, table: str, partition_col: str | None = None,
+                  fmt: str = "parquet") -> int:
+    """Write ``rows`` as the next version of ``table`` and commit it.
+
+    With ``partition_col`` the version replaces exactly the partitions that
+    ``rows`` holds values for; without it the version is a full snapshot.
+    Returns the version number.
+    """
+    spark = rows.sparkSession
+    version = max(_versions(_child_names(spark, table)) + committed_versions(spark, table) + [0]) + 1
+    writer = rows.write.format(fmt)
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.save(f"{table}/v={version}")
+    fs, marker = _fs(spark, f"{table}/{COMMITS}/v={version}")
+    fs.create(marker, False).close()
+    return version
 
 
-def overwrite_partitions(new_rows: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the partitions of ``path`` that ``new_rows`` holds values for."""
-    spark = new_rows.sparkSession
-    checkpoint_root(spark)
-    staged = new_rows.checkpoint(eager=True)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+def _latest_by_partition(spark: SparkSession, table: str, partition_col: str, versions) -> list[tuple[int, str]]:
+    newest: dict[str, int] = {}
+    prefix = f"{partition_col}="
+    for v in versions:
+        for name in _child_names(spark, f"{table}/v={v}"):
+            if name.startswith(prefix):
+                value = unquote(name[len(prefix):])
+                newest[None if value == NULL_PARTITION else value] = v
+    return [(v, value) for value, v in newest.items()]
 
 
-def upsert_rows(changed: DataFrame, path: str, keys, partition_col: str, schema: str) -> None:
-    """Insert or replace rows of the stored table at ``path`` by ``keys``.
+def read_stored(spark: SparkSession, table: str, schema: str, partition_col: str | None = None,
+                fmt: str = "parquet") -> DataFrame:
+    """The current content of ``table`` with ``schema`` (partition column included).
 
-    ``changed`` holds the new values of some keys.  Only the partitions named
-    by its ``partition_col`` values are rewritten: their rows without a
-    changed key are kept, the changed rows replace or join them.  Applying
-    the same rows twice leaves the table as after the first time.
+    An absent table reads as empty.  The choice of versions is made from
+    the folder listing (one entry per version and partition), and the data
+    is then read with the version as a partition column, so unchosen
+    versions are pruned by partition.
+    """
+    versions = committed_versions(spark, table)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    if partition_col is None:
+        return spark.read.format(fmt).schema(schema).load(f"{table}/v={versions[-1]}")
+    chosen = _latest_by_partition(spark, table, partition_col, versions)
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    picks = spark.createDataFrame(chosen, "v int, _value string")
+    data = spark.read.format(fmt).schema(f"{schema}, v int").load(table)
+    cond = (data["v"] == picks["v"]) & data[partition_col].cast("string").eqNullSafe(picks["_value"])
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return data.join(F.broadcast(picks), cond, "left_semi").select(*columns)
+
+
+def upsert_rows(changed: DataFrame, table: str, keys, partition_col: str, schema: str) -> int:
+    """Insert or replace rows of ``table`` by ``keys``; returns the new version.
+
+    ``changed`` holds the new values of some keys.  The partitions named by
+    its ``partition_col`` values get a new version: their current rows
+    without a changed key, plus the changed rows.  Applying the same rows
+    twice leaves the content as after the first time.
     """
     spark = changed.sparkSession
     keys = list(keys)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     changed = changed.select(*columns)
-    stored = read_stored(spark, path, schema).select(*columns)
     touched = changed.select(partition_col).distinct()
-    kept = (stored.join(touched, partition_col, "left_semi")
-            .join(changed.select(*keys), keys, "left_anti"))
-    overwrite_partitions(kept.unionByName(changed), path, partition_col)
+    current = read_stored(spark, table, schema, partition_col).join(touched, partition_col, "left_semi")
+    new_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same_key = [current[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
+    kept = current.join(new_keys, same_key[0] if len(same_key) == 1 else _all(same_key), "left_anti")
+    return write_version(kept.unionByName(changed), table, partition_col)
+
+
+def _all(conditions):
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out & c
+    return out
