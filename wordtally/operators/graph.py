@@ -52,8 +52,9 @@ def pagerank(edges: DataFrame, by=(), damping: float = 0.85, tolerance: float =
 
     The normalised edges are hash-partitioned by their source node and the
     scores by node, with the same partition count, and both are kept in the
-    checkpoint folder; an iteration then joins them in place and shuffles
-    only the per-node contribution sums.  Iterations run in chains of
+    checkpoint folder; an iteration joins them in place, and one
+    aggregation per node adds the teleport share to the incoming
+    contributions, so each iteration shuffles only those sums.  Iterations run in chains of
     ``check_every`` inside one plan, and each chain's result is checkpointed
     and compared with the previous one.
     """
@@ -81,13 +82,12 @@ def pagerank(edges: DataFrame, by=(), damping: float = 0.85, tolerance: float =
             .repartition(parts, *by, "node").checkpoint(eager=True))
     scores = base
     last_checked = base
+    teleport = base.select(*by, "node", F.col("_base").alias("_in"))
     for i in range(1, max_iterations + 1):
         contrib = (norm.join(scores.select(*by, "node", "score"), [*by, "node"])
-                   .groupBy(*by, "dst").agg(F.sum(F.col("score") * F.col("_p")).alias("_in"))
-                   .withColumnRenamed("dst", "node"))
-        scores = (base.select(*by, "node", "_base").join(contrib, [*by, "node"], "left")
-                  .select(*by, "node", "_base",
-                          (F.col("_base") + damping * F.coalesce("_in", F.lit(0.0))).alias("score")))
+                   .select(*by, F.col("dst").alias("node"), (F.col("score") * F.col("_p") * damping).alias("_in")))
+        scores = (teleport.unionByName(contrib).groupBy(*by, "node")
+                  .agg(F.sum("_in").alias("score")))
         if i % check_every == 0 or i == max_iterations:
             scores = scores.checkpoint(eager=True)
             delta = (scores.join(last_checked.select(*by, "node", F.col("score").alias("_old")), [*by, "node"])
