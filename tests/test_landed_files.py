@@ -57,7 +57,13 @@ def top(counter, k):
     return [(i + 1, w, c) for i, (w, c) in enumerate(ranked)]
 
 
-def test_year_key_matches_python(spark, sf_dir):
+@pytest.fixture(params=["sf0.001", "odd"])
+def folder(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+def test_year_key_matches_python(spark, folder):
+    sf_dir = folder
     exp = []
     for path, raw in dated_files(sf_dir):
         for i, line in enumerate(lines_of(decoded(raw))):
@@ -70,7 +76,8 @@ def test_year_key_matches_python(spark, sf_dir):
     assert sorted(got, key=key) == sorted(exp, key=key)
 
 
-def test_top_words_from_text_files_matches_python(spark, sf_dir):
+def test_top_words_from_text_files_matches_python(spark, folder):
+    sf_dir = folder
     stop = stop_set(sf_dir)
     overall, yearly = collections.Counter(), collections.defaultdict(collections.Counter)
     for _, raw in dated_files(sf_dir):
@@ -85,7 +92,8 @@ def test_top_words_from_text_files_matches_python(spark, sf_dir):
     assert rows_of(L.top_words_by_year_from_text_files(spark, sf_dir)) == exp_yearly
 
 
-def test_inventory_matches_python(spark, sf_dir):
+def test_inventory_matches_python(spark, folder):
+    sf_dir = folder
     exp = []
     for r in landed(sf_dir):
         name = r["path"].rsplit("/", 1)[-1]
@@ -106,7 +114,8 @@ def test_inventory_matches_python(spark, sf_dir):
     assert rows_of(L.text_file_inventory(spark, sf_dir)) == sorted(exp)
 
 
-def test_csv_ingest_matches_python(spark, sf_dir):
+def test_csv_ingest_matches_python(spark, folder):
+    sf_dir = folder
     exp = []
     for r in landed(sf_dir):
         if not r["path"].endswith("/export.csv"):
