@@ -12,7 +12,7 @@ import csv
 import io
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.session import ship_by_value
@@ -67,3 +67,20 @@ def export_records(files: DataFrame, name: str = "export.csv") -> DataFrame:
         "path", "record_no", news_date.alias("news_date"), F.col("news_field").alias("headline"),
     ).withColumn("line", F.concat(F.date_format("news_date", "yyyy/MM/dd"), F.lit(" "),
                                   F.regexp_replace("headline", "\r\n|\r|\n", " ")))
+
+
+def read_headlines_csv(spark: SparkSession, paths, date_col: str = "Date", text_col: str = "News") -> DataFrame:
+    """``(news_date, headline, line)`` from CSV exports on disk, with Spark's CSV source.
+
+    The header names the columns; quoted fields may hold commas, doubled
+    quotes and line breaks (``multiLine``), and ``line`` is the dated-line
+    form with line breaks made spaces.  A multi-line file is read by one
+    task; many files spread over many tasks.
+    """
+    schema = f"`{date_col}` string, `{text_col}` string"
+    records = (spark.read.schema(schema).option("header", True).option("multiLine", True)
+               .option("escape", '"').option("encoding", "UTF-8").csv(paths))
+    news_date = F.to_date(F.try_to_timestamp(F.col(date_col), F.lit("yyyy-MM-dd")))
+    return records.select(news_date.alias("news_date"), F.col(text_col).alias("headline")).withColumn(
+        "line", F.concat(F.date_format("news_date", "yyyy/MM/dd"), F.lit(" "),
+                         F.regexp_replace("headline", "\r\n|\r|\n", " ")))
