@@ -47,7 +47,7 @@ def test_text_lines(spark, scratch_dir):
     write(f"{folder}/.h", b"hidden checksum\n")
     lines = sorted((os.path.basename(r["path"]), r["line"]) for r in read_lines(spark, folder).collect())
     assert lines == sorted([("x.txt", "one"), ("x.txt", "two"), ("x.txt", "three"), ("x.txt", ""),
-                            ("x.txt", "last"), ("y.txt.gz", "zipped line"), ("bad.txt", "ba�d")])
+                            ("x.txt", "last"), ("y.txt.gz", "zipped line"), ("bad.txt", "ba\ufffdd")])
 
 
 def test_csv_exports(spark, scratch_dir):

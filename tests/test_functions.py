@@ -25,9 +25,10 @@ def test_tokenizer_cases(spark):
     assert tokens_of(spark, "G20 in 2016", True) == ["G", "in"]
     assert tokens_of(spark, "a\tb  c") == ["a", "b", "c"]
     assert tokens_of(spark, "café naïve") == ["caf", "na", "ve"]
-    # Dotted capital I folds to i plus a combining dot; the Kelvin sign folds to k.
-    assert tokens_of(spark, "İstanbul 5 K", True) == ["stanbul"]
-    assert tokens_of(spark, "İstanbul 5 K") == ["i", "stanbul", "k"]
+    # Dotted capital I (U+0130) folds to i plus a combining dot; the Kelvin
+    # sign (U+212A) folds to k.
+    assert tokens_of(spark, "\u0130stanbul 5 \u212a", True) == ["stanbul"]
+    assert tokens_of(spark, "\u0130stanbul 5 \u212a") == ["i", "stanbul", "k"]
     assert tokens_of(spark, "") == []
     assert tokens_of(spark, "123 !!!") == []
     assert tokens_of(spark, None) is None
@@ -42,7 +43,7 @@ def test_scrub_keeps_length(spark):
 
 def test_year_prefix(spark):
     rows = [("2008/01/01 x",), ("2008-01-01,x",), ("2017/01/01 x",), ("Date,News",),
-            ("20",), ("",), (" 200 x",), ("�008 x",)]
+            ("20",), ("",), (" 200 x",), ("\ufffd008 x",)]
     df = spark.createDataFrame(rows, "line string")
     got = [r[0] for r in df.select(year_prefix("line")).collect()]
     assert got == [2008, 2008, 2017, None, None, None, None, None]
@@ -59,7 +60,7 @@ def test_decode_and_lines(spark):
     df = spark.createDataFrame([(bytearray(b),) for b in raw], "c binary")
     out = df.select(split_lines(decode_utf8("c")).alias("l"), has_bom("c").alias("b")).collect()
     assert out[0]["l"] == ["one", "two", "three", "", "last"] and out[0]["b"]
-    assert out[1]["l"] == ["ba�d"] and not out[1]["b"]
+    assert out[1]["l"] == ["ba\ufffdd"] and not out[1]["b"]
     assert out[2]["l"] == []
     assert out[3]["l"] == [""]
     assert out[4]["l"] == ["x"]

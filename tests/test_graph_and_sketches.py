@@ -29,7 +29,7 @@ def posts_and_stop(sf_dir):
 def kept_of(text, stop):
     if text is None:
         return []
-    folded = text.replace("İ", "i̇").lower()
+    folded = text.lower()
     return [t for t in re.findall("[A-Za-z]+", folded) if t not in stop]
 
 
