@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,10 +55,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unused folder under the checkpoint root for one run of a job."""
+    """A fresh, unused folder under the checkpoint root for one run of a job.
+
+    The folder is made through Hadoop's file system API, so a path without
+    a scheme lands on the cluster's default file system.
+    """
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=False)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path):
+        raise RuntimeError(f"work folder already exists: {path}")
+    fs.mkdirs(hadoop_path)
     return path
 
 
