@@ -26,6 +26,7 @@ CASES = [
     (H.words_by_frequency, O.WORDS_BY_FREQUENCY_SQL),
     (H.top_k_words, O.TOP_K_WORDS_SQL),
     (H.top_words_default_settings, O.TOP_WORDS_DEFAULT_SETTINGS_SQL),
+    (H.word_counts_default, O.WORD_COUNTS_DEFAULT_SQL),
     (H.top_words_with_ties, O.TOP_WORDS_WITH_TIES_SQL),
     (H.top_words_case_variants, O.TOP_WORDS_CASE_VARIANTS_SQL),
     (H.report_lines_overall, O.REPORT_LINES_OVERALL_SQL),

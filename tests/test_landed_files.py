@@ -76,6 +76,11 @@ def test_year_key_matches_python(spark, folder):
     assert sorted(got, key=key) == sorted(exp, key=key)
 
 
+def test_scan_lines_matches_python(spark, folder):
+    exp = [(path, i + 1, line) for path, raw in dated_files(folder) for i, line in enumerate(lines_of(decoded(raw)))]
+    assert rows_of(L.scan_lines(spark, folder)) == sorted(exp)
+
+
 def test_top_words_from_text_files_matches_python(spark, folder):
     sf_dir = folder
     stop = stop_set(sf_dir)

@@ -63,6 +63,11 @@ def word_counts(spark: SparkSession, data_dir: str, stop_list=DEFAULT_STOP_LIST,
     return count_words(headline_tokens(spark, data_dir, stop_list, case_sensitive=case_sensitive))
 
 
+def word_counts_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(word, cnt)`` with the counting jobs' defaults: case kept, no stop list."""
+    return word_counts(spark, data_dir, stop_list=None, case_sensitive=True)
+
+
 def year_word_counts(spark: SparkSession, data_dir: str, stop_list=DEFAULT_STOP_LIST) -> DataFrame:
     """``(year, word, cnt)``: occurrences per news year; undated posts are left out."""
     return count_words(headline_tokens(spark, data_dir, stop_list, by=("year",)), by=("year",))

@@ -26,6 +26,11 @@ def text_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(read_text_files(spark, data_dir))
 
 
+def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, line_no, line)``: every line of the landed dated-line files, decoded."""
+    return landed_lines(read_text_files(spark, data_dir))
+
+
 def year_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(path, line_no, year, status)`` for every line of the dated-line files."""
     lines = checked_lines(landed_lines(read_text_files(spark, data_dir)))

@@ -87,6 +87,11 @@ counts AS (SELECT word, count(*) AS cnt FROM tokens GROUP BY word)
 SELECT row_number() OVER (ORDER BY cnt DESC, word COLLATE "C") AS rank, word, cnt FROM counts
 QUALIFY rank <= 100"""
 
+WORD_COUNTS_DEFAULT_SQL = """
+WITH posts AS (SELECT post_id, any_value(headline) AS headline FROM headlines GROUP BY post_id),
+tokens AS (SELECT unnest(regexp_extract_all(headline, '[A-Za-z]+')) AS word FROM posts)
+SELECT word, count(*) AS cnt FROM tokens GROUP BY word"""
+
 TOP_WORDS_WITH_TIES_SQL = headline_prelude() + """,
 cut AS (SELECT min(cnt) AS c FROM (SELECT cnt FROM counts ORDER BY cnt DESC, word LIMIT 100))
 SELECT CAST(rank() OVER (ORDER BY cnt DESC) AS BIGINT) AS rank, word, cnt
