@@ -17,16 +17,15 @@ HEADLINE_COLUMNS = ["post_id", "news_date", "headline", "source_host", "fetched_
 def distinct_posts(headlines: DataFrame) -> DataFrame:
     """Drop re-delivered copies: one row per post_id.
 
-    Copies of a post are equal in every column, so after hash-partitioning
-    the rows by post_id a hash-aggregated DISTINCT over the selected columns
-    leaves one row per post.  That is the job's one shuffle of post rows;
-    no sort is needed (``dropDuplicates(["post_id"])`` would keep the first
-    string of each group and force a sort-based aggregation), and the
+    Planned as a partial aggregation on post_id in every map task, one
+    shuffle on post_id, and a final aggregation.  The partial step matters
+    for skew: however many copies of one post arrive, each task sends at
+    most one of them, so a hot post never piles up in one reducer.  The
     result stays partitioned by post_id, so per-post steps downstream
     (bigrams, word sets) need no further exchange.  Select only the needed
     columns before calling it so the shuffle stays narrow.
     """
-    return headlines.repartition("post_id").distinct()
+    return headlines.dropDuplicates(["post_id"])
 
 
 def read_posts(spark: SparkSession, data_dir: str, columns=("post_id", "headline")) -> DataFrame:
