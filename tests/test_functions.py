@@ -77,3 +77,28 @@ def test_stop_words_match_whole_tokens_verbatim(spark):
     assert got == [(1, 2, "bad"), (1, 3, "end"), (1, 5, "the"), (1, 6, "war"),
                    (2, 1, "the"), (2, 2, "war"), (3, 1, "the"), (3, 2, "won"), (3, 3, "t")]
     assert kept.where(F.col("word") == "a").count() == 0
+
+
+def test_with_year_checks_prefixes(spark):
+    import pytest
+
+    from wordtally.operators.years import with_year
+
+    def years(lines, **kw):
+        df = spark.createDataFrame([(x,) for x in lines], "line string")
+        return [r["year"] for r in with_year(df, **kw).collect()]
+
+    assert years(["2008/01/01 x", "2008-01-01,x", "2017/01/01 x"]) == [2008, 2008, 2017]
+    assert years(["2008/01/01 x", "2017/01/01 x", "Date,News", "20", "", " 200 x"],
+                 years=(2008, 2016), on_bad_year="drop") == [2008]
+    for bad in ["Date,News", "20", "", " 200 x"]:
+        with pytest.raises(Exception, match="bad year prefix"):
+            years([bad])
+    with pytest.raises(Exception, match="bad year prefix"):
+        years(["2017/01/01 x"], years=(2008, 2016))
+
+
+def test_by_frequency_orders_ties_by_word(spark):
+    from wordtally.operators.ranking import by_frequency
+    counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "word string, cnt long")
+    assert [r["word"] for r in by_frequency(counts).collect()] == ["c", "a", "b", "d"]

@@ -25,6 +25,11 @@ def frequency_order(cnt_col: str = "cnt", ties=("word",)):
     return [F.col(cnt_col).desc()] + [F.col(t).asc() for t in ties]
 
 
+def by_frequency(counts: DataFrame, cnt_col: str = "cnt", ties=("word",)) -> DataFrame:
+    """All rows ordered by count descending, then ``ties`` (a range-partitioned sort)."""
+    return counts.orderBy(*frequency_order(cnt_col, ties))
+
+
 def top_k(counts: DataFrame, k: int = 100, by=(), cnt_col: str = "cnt",
           ties=("word",), rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``cnt_col`` descending then ``ties``, numbered 1..k.
