@@ -102,3 +102,13 @@ def test_by_frequency_orders_ties_by_word(spark):
     from wordtally.operators.ranking import by_frequency
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "word string, cnt long")
     assert [r["word"] for r in by_frequency(counts).collect()] == ["c", "a", "b", "d"]
+
+
+def test_gunzip_only_touches_compressed_rows(spark):
+    from wordtally.sources.landed_files import gunzip_where
+    whole = gzip.compress(b"one\ntwo\n")
+    rows = [(True, bytearray(whole)), (True, bytearray(whole[:-8])), (True, bytearray(b"not gzip")),
+            (False, bytearray(b"plain")), (True, bytearray(b""))]
+    df = spark.createDataFrame(rows, "gz boolean, c binary")
+    got = [bytes(r[0]) for r in df.select(gunzip_where("c", df["gz"])).collect()]
+    assert got == [b"one\ntwo\n", b"one\ntwo\n", b"", b"plain", b""]
