@@ -151,3 +151,20 @@ def test_odd_tables_run(spark, name):
         pytest.skip("no odd tables")
     assert L.year_key(spark, folder).count() > 0
     assert L.headline_csv_ingest(spark, folder).count() >= 0
+
+
+def test_written_outputs(spark, sf_dir, scratch_dir):
+    from wordtally.plans import headline_words as H
+    out = os.path.join(scratch_dir, "out")
+    L.write_text_file_reports(spark, sf_dir, f"{out}/reports", f"{out}/quarantine")
+    ranked = rows_of(L.top_words_by_year_from_text_files(spark, sf_dir))
+    got = sorted((int(r["year"]), r["value"]) for r in spark.read.text(f"{out}/reports").collect())
+    assert got == sorted((y, f"{r}:{w},{c}") for y, r, w, c in ranked)
+    assert spark.read.parquet(f"{out}/quarantine").count() == L.text_line_quarantine(spark, sf_dir).count()
+    L.write_csv_export_outputs(spark, sf_dir, f"{out}/csv_lines", f"{out}/csv_reports")
+    assert spark.read.parquet(f"{out}/csv_lines").count() == L.headline_csv_ingest(spark, sf_dir).count()
+    L.write_text_file_report(spark, sf_dir, f"{out}/overall")
+    assert spark.read.text(f"{out}/overall").count() == 100
+    H.write_default_settings_report(spark, sf_dir, f"{out}/default")
+    lines = [r["value"] for r in spark.read.text(f"{out}/default").collect()]
+    assert lines == [f"{r}:{w},{c}" for r, w, c in rows_of(H.top_words_default_settings(spark, sf_dir))]

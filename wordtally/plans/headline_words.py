@@ -158,6 +158,11 @@ def write_top_words_report(spark: SparkSession, data_dir: str, output_dir: str,
     return int(obs.get["n"])
 
 
+def write_default_settings_report(spark: SparkSession, data_dir: str, output_dir: str, k: int = 100) -> None:
+    """Write the default-settings top-k (case kept, no stop list) as one report file."""
+    write_report(top_words_default_settings(spark, data_dir, k), output_dir)
+
+
 def write_top_words_by_year_reports(spark: SparkSession, data_dir: str, output_dir: str,
                                     k: int = 100, stop_list=DEFAULT_STOP_LIST) -> None:
     """Write one report file per news year under ``output_dir/year=YYYY``."""

@@ -9,6 +9,7 @@ from wordtally.operators.counts import count_words
 from wordtally.operators.ranking import top_k
 from wordtally.operators.tokens import kept_tokens
 from wordtally.plans.corpus import DEFAULT_STOP_LIST
+from wordtally.sinks.reports import write_report, write_reports_by
 from wordtally.sources.csv_exports import export_records
 from wordtally.sources.landed_files import (
     FIRST_NEWS_YEAR, LAST_NEWS_YEAR, checked_lines, inventory, landed_lines,
@@ -46,6 +47,12 @@ def top_words_from_text_files(spark: SparkSession, data_dir: str, k: int = 100,
     return top_k(counts, k).select("rank", "word", "cnt")
 
 
+def write_text_file_report(spark: SparkSession, data_dir: str, output_dir: str, k: int = 100,
+                           stop_list=DEFAULT_STOP_LIST) -> None:
+    """Write the overall top-k report of the dated-line files as one text file."""
+    write_report(top_words_from_text_files(spark, data_dir, k, stop_list), output_dir)
+
+
 def text_line_years(spark: SparkSession, data_dir: str, lo: int = FIRST_NEWS_YEAR,
                     hi: int = LAST_NEWS_YEAR) -> DataFrame:
     """Lines of the dated-line files with their checked year prefix."""
@@ -87,3 +94,22 @@ def top_words_from_csv_exports(spark: SparkSession, data_dir: str, k: int = 100,
     stop = load_stop_words(spark, data_dir, stop_list)
     counts = count_words(kept_tokens(dated, stop, "headline", keep=("year",)), by=("year",))
     return top_k(counts, k, by=("year",)).select("year", "rank", "word", "cnt")
+
+
+def write_text_file_reports(spark: SparkSession, data_dir: str, report_dir: str, quarantine_dir: str,
+                            k: int = 100, stop_list=DEFAULT_STOP_LIST) -> None:
+    """Write the per-year reports of the dated-line files and set bad lines aside.
+
+    Reports go to ``report_dir/year=YYYY`` (lines ``rank:word,count`` in rank
+    order); lines without a usable year go to a Parquet table at
+    ``quarantine_dir`` with path, line number and reason.
+    """
+    write_reports_by(top_words_by_year_from_text_files(spark, data_dir, k, stop_list), report_dir, by="year")
+    text_line_quarantine(spark, data_dir).write.parquet(quarantine_dir)
+
+
+def write_csv_export_outputs(spark: SparkSession, data_dir: str, lines_dir: str, report_dir: str,
+                             k: int = 100, stop_list=DEFAULT_STOP_LIST) -> None:
+    """Write the parsed CSV records as a table of dated lines, and their per-year reports."""
+    headline_csv_ingest(spark, data_dir).write.parquet(lines_dir)
+    write_reports_by(top_words_from_csv_exports(spark, data_dir, k, stop_list), report_dir, by="year")
