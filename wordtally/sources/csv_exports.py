@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wordtally.session import ship_by_value
 from wordtally.functions.binary import decode_utf8
-from wordtally.sources.landed_files import file_name
+from wordtally.sources.landed_files import named_files
 
 ship_by_value(__name__)
 
@@ -59,7 +59,7 @@ def export_records(files: DataFrame, name: str = "export.csv") -> DataFrame:
     ``line`` is the dated-line form: news_date as yyyy/MM/dd, a space, then
     the headline with each CRLF, LF or CR made one space.
     """
-    chosen = files.where(file_name("path") == F.lit(name)).select(
+    chosen = named_files(files, [name]).select(
         "path", decode_utf8("content").alias("text"))
     records = chosen.mapInPandas(_parse_batches, RECORD_SCHEMA)
     news_date = F.to_date(F.try_to_timestamp("date_field", F.lit("yyyy-MM-dd")))
