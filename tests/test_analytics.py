@@ -17,6 +17,7 @@ CASES = [
     (Pe.top_words_by_month, O.TOP_WORDS_BY_MONTH_SQL),
     (Pe.weekly_top_words, O.WEEKLY_TOP_WORDS_SQL),
     (Pe.top_words_by_source_host, O.TOP_WORDS_BY_SOURCE_HOST_SQL),
+    (Pe.top_words_per_host_by_year, O.TOP_WORDS_PER_HOST_BY_YEAR_SQL),
     (Pe.daily_word_counts, O.DAILY_WORD_COUNTS_SQL),
     (Pe.word_burst_days, O.WORD_BURST_DAYS_SQL),
     (Pe.word_lookup_by_year, O.WORD_LOOKUP_BY_YEAR_SQL),

@@ -213,6 +213,14 @@ hcounts AS (SELECT regexp_replace(lower(source_host), '^www\\.', '') AS host, wo
 SELECT host, row_number() OVER (PARTITION BY host ORDER BY cnt DESC, word) AS rank, word, cnt
 FROM hcounts QUALIFY rank <= 10"""
 
+TOP_WORDS_PER_HOST_BY_YEAR_SQL = headline_prelude() + """,
+hy AS (SELECT regexp_replace(lower(source_host), '^www\\.', '') AS host, year(news_date) AS year, word,
+              count(*) AS cnt
+       FROM kept WHERE source_host IS NOT NULL AND news_date IS NOT NULL GROUP BY ALL)
+SELECT host, CAST(year AS INTEGER) AS year,
+       row_number() OVER (PARTITION BY host, year ORDER BY cnt DESC, word) AS rank, word, cnt
+FROM hy QUALIFY rank <= 10"""
+
 DAILY_WORD_COUNTS_SQL = headline_prelude() + """
 SELECT news_date, word, count(*) AS cnt FROM kept WHERE news_date IS NOT NULL GROUP BY ALL"""
 

@@ -50,6 +50,19 @@ def top_words_by_source_host(spark: SparkSession, data_dir: str, k: int = 10,
     return top_k(counts, k, by=("host",)).select("host", "rank", "word", "cnt")
 
 
+def top_words_per_host_by_year(spark: SparkSession, data_dir: str, k: int = 10,
+                               stop_list=DEFAULT_STOP_LIST) -> DataFrame:
+    """``(host, year, rank, word, cnt)``: top k kept words per normalised host and news year.
+
+    Shows how the dominant host shapes each year's list.  Posts without a
+    host or a date are left out.
+    """
+    tokens = headline_tokens(spark, data_dir, stop_list, by=("source_host", "year"))
+    hosted = tokens.where(F.col("source_host").isNotNull()).withColumn("host", normalize_host("source_host"))
+    counts = count_words(hosted, by=("host", "year"))
+    return top_k(counts, k, by=("host", "year")).select("host", "year", "rank", "word", "cnt")
+
+
 def daily_word_counts(spark: SparkSession, data_dir: str, stop_list=DEFAULT_STOP_LIST) -> DataFrame:
     """``(news_date, word, cnt)`` for every day and kept word of that day."""
     tokens = headline_tokens(spark, data_dir, stop_list, by=("news_date",), dated=True)
