@@ -76,3 +76,20 @@ def test_written_tables(spark, sf_dir, scratch_dir):
     lines = os.path.join(scratch_dir, "lines")
     P.write_dated_lines(spark, sf_dir, lines)
     assert spark.read.text(lines).count() == P.dated_lines_export(spark, sf_dir).count()
+
+
+def test_newest_delivery_is_chosen_before_filtering(spark, scratch_dir):
+    import datetime as dt
+    # Made-up deliveries: shard s1's newer delivery holds only all-years
+    # counts, so its older per-year counts must not come back.
+    old, new = dt.datetime(2017, 1, 1), dt.datetime(2017, 2, 1)
+    rows = [("s1", old, False, None, 2009, "oil", 5), ("s1", new, False, None, None, "oil", 7),
+            ("s2", old, False, None, 2009, "war", 3), ("s2", old, False, None, 2009, "war", 3)]
+    schema = ("shard string, written_at timestamp, case_sensitive boolean, stop_list string, "
+              "year int, word string, cnt bigint")
+    os.makedirs(scratch_dir, exist_ok=True)
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, "count_shards.parquet"))
+    assert [tuple(r) for r in C.top_words_from_count_shards(spark, folder).collect()] == [(2009, 1, "war", 3)]
+    merged = sorted((tuple(r) for r in C.merge_count_shards(spark, folder).collect()), key=str)
+    assert merged == sorted([(None, "oil", 7), (2009, "war", 3)], key=str)

@@ -26,8 +26,9 @@ def merge_count_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_from_count_shards(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Per-year top words from the merged counts of case-insensitive runs."""
-    shards = read_shards(spark, data_dir).where(~F.col("case_sensitive") & F.col("year").isNotNull())
-    return top_k(merged_counts(shards), k, by=("year",)).select("year", "rank", "word", "cnt")
+    usable = ~F.col("case_sensitive") & F.col("year").isNotNull()
+    merged = merged_counts(read_shards(spark, data_dir), where=usable)
+    return top_k(merged, k, by=("year",)).select("year", "rank", "word", "cnt")
 
 
 def upsert_shard_deliveries(deliveries: DataFrame, table_path: str) -> None:

@@ -37,14 +37,19 @@ def effective_rows(shards: DataFrame) -> DataFrame:
     return newest.dropDuplicates(["shard", "written_at", "year", "word"])
 
 
-def merged_counts(shards: DataFrame) -> DataFrame:
+def merged_counts(shards: DataFrame, where=None) -> DataFrame:
     """``(year, word, cnt)``: effective counts summed over shards.
 
     Words are taken as stored and a null year (all-years counts) is its own
-    group.  The rows are hash-partitioned once on (year, word); the copy
-    removal and the sum then both run on that partitioning, so the job
-    shuffles the rows once.
+    group.  ``where`` (a Column) keeps only some effective rows; it is
+    applied after each shard's newest delivery is chosen over all its rows.
+    The rows are hash-partitioned once on (year, word); the copy removal and
+    the sum then both run on that partitioning, so the job shuffles the rows
+    once.
     """
-    newest = shards.join(latest_deliveries(shards), DELIVERY_KEY, "left_semi").repartition("year", "word")
+    newest = shards.join(latest_deliveries(shards), DELIVERY_KEY, "left_semi")
+    if where is not None:
+        newest = newest.where(where)
+    newest = newest.repartition("year", "word")
     single = newest.dropDuplicates(["year", "word", "shard", "written_at"])
     return single.groupBy("year", "word").agg(F.sum("cnt").cast("long").alias("cnt"))
