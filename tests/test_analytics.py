@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from wordtally.plans import oracle_sql as O
+from wordtally.plans import reference_sql as O
 from wordtally.plans import periods as Pe
 from wordtally.plans import phrases as Ph
 from wordtally.plans import stop_list_reports as S

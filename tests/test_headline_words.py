@@ -8,7 +8,7 @@ import pytest
 from conftest import rows_of, same_rows
 
 from wordtally.plans import headline_words as H
-from wordtally.plans import oracle_sql as O
+from wordtally.plans import reference_sql as O
 
 CASES = [
     (H.top_words_overall, O.TOP_WORDS_OVERALL_SQL),

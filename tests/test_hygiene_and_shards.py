@@ -8,7 +8,7 @@ import pytest
 from conftest import rows_of
 
 from wordtally.plans import count_shards as C
-from wordtally.plans import oracle_sql as O
+from wordtally.plans import reference_sql as O
 from wordtally.plans import post_hygiene as P
 
 CASES = [
