@@ -67,3 +67,27 @@ def views(folder):
 def test_matches_reference_sql(spark, job, sql, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     compare([tuple(r) for r in job(spark, d).collect()], views(d).execute(sql).fetchall())
+
+
+def test_word_burst_days_on_made_up_posts(spark, scratch_dir):
+    import datetime as dt
+    # Made-up posts: "oil" once a day for 28 days, then 12 times on one day
+    # (a burst), and 8 times on another (below the minimum count).
+    day0 = dt.date(2010, 5, 1)
+    rows, pid = [], 0
+    for i in range(28):
+        pid += 1
+        rows.append((pid, day0 + dt.timedelta(days=i), "oil talks", "h.example", dt.datetime(2010, 5, 1)))
+    for n, day in [(12, day0 + dt.timedelta(days=28)), (8, day0 + dt.timedelta(days=40))]:
+        for _ in range(n):
+            pid += 1
+            rows.append((pid, day, "Oil price", "h.example", dt.datetime(2010, 6, 1)))
+    folder = os.path.join(scratch_dir, "tables")
+    schema = "post_id long, news_date date, headline string, source_host string, fetched_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, "headlines.parquet"))
+    stop = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "stop_entries.parquet")
+    spark.read.parquet(stop).write.parquet(os.path.join(folder, "stop_entries.parquet"))
+    got = sorted(tuple(r) for r in Pe.word_burst_days(spark, folder).collect())
+    burst_day = day0 + dt.timedelta(days=28)
+    assert got == [(burst_day, "oil", 12, 1.0), (burst_day, "price", 12, 0.0)]
+    compare(got, views(folder).execute(O.WORD_BURST_DAYS_SQL).fetchall())
