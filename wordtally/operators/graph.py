@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtally.operators.joins import BROADCAST_ROW_LIMIT
 from wordtally.session import checkpoint_root
 
 
@@ -83,8 +84,12 @@ def pagerank(edges: DataFrame, by=(), damping: float = 0.85, tolerance: float =
     scores = base
     last_checked = base
     teleport = base.select(*by, "node", F.col("_base").alias("_in"))
+    # One score row per node: broadcast it when the node count allows, so
+    # the edge table is joined where it lies and never shuffled again.
+    small = base.count() <= BROADCAST_ROW_LIMIT
     for i in range(1, max_iterations + 1):
-        contrib = (norm.join(scores.select(*by, "node", "score"), [*by, "node"])
+        current = scores.select(*by, "node", "score")
+        contrib = (norm.join(F.broadcast(current) if small else current, [*by, "node"])
                    .select(*by, F.col("dst").alias("node"), (F.col("score") * F.col("_p") * damping).alias("_in")))
         scores = (teleport.unionByName(contrib).groupBy(*by, "node")
                   .agg(F.sum("_in").alias("score")))
