@@ -92,7 +92,8 @@ def test_centrality_ranks_are_ordered(spark, sf_dir):
     for ranks in by_year.values():
         ranks.sort()
         assert [r for r, _ in ranks] == list(range(1, len(ranks) + 1))
-        scores = [s for _, s in ranks]
+        # Scores are ranked rounded to nine decimals (equal ones tie).
+        scores = [round(s, 9) for _, s in ranks]
         assert scores == sorted(scores, reverse=True)
 
 
