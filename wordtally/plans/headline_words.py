@@ -1,8 +1,8 @@
 """Word counts and ranked word lists over headline posts.
 
-These are the two original counting jobs (the most frequent words overall
-and per year, ignoring case, punctuation and stop words) and the steps they
-are made of, each usable on its own.
+These are the two core counting jobs (the most frequent words overall and
+per year, ignoring case, punctuation and stop words) and the steps they are
+made of, each usable on its own.
 """
 
 from __future__ import annotations
