@@ -23,13 +23,13 @@ from wordtally.sources.stop_lists import load_stop_words
 
 def case_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(post_id, folded)``: each headline lower-cased with full Unicode rules."""
-    posts = read_posts(spark, data_dir, ["headline"]).where(F.col("headline").isNotNull())
+    posts = read_posts(spark, data_dir, ["headline"], where=F.col("headline").isNotNull())
     return posts.select("post_id", fold_case("headline").alias("folded"))
 
 
 def scrub_letters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(post_id, scrubbed)``: every code point but A-Z, a-z and space made a space."""
-    posts = read_posts(spark, data_dir, ["headline"]).where(F.col("headline").isNotNull())
+    posts = read_posts(spark, data_dir, ["headline"], where=F.col("headline").isNotNull())
     return posts.select("post_id", scrub_letters("headline").alias("scrubbed"))
 
 
@@ -50,9 +50,9 @@ def stop_list_load(spark: SparkSession, data_dir: str, lists=("extended", "custo
 
 def year_range_filter(spark: SparkSession, data_dir: str, lo: int = 2010, hi: int = 2014) -> DataFrame:
     """``(post_id, year)`` of posts whose news year is within [lo, hi]."""
-    posts = read_posts(spark, data_dir, ["news_date"])
     year = F.year("news_date")
-    return posts.where(year.between(lo, hi)).select("post_id", year.alias("year"))
+    posts = read_posts(spark, data_dir, ["news_date"], where=year.between(lo, hi))
+    return posts.select("post_id", year.alias("year"))
 
 
 # -- counts ----------------------------------------------------------------

@@ -43,9 +43,9 @@ def top_words_by_source_host(spark: SparkSession, data_dir: str, k: int = 10,
     (host, word), and the per-host cut keeps k rows per task before the
     shuffle on host, so the host's share of rows never reaches one task.
     """
-    tokens = headline_tokens(spark, data_dir, stop_list, by=("source_host",))
-    hosted = tokens.where(F.col("source_host").isNotNull()).withColumn(
-        "host", normalize_host("source_host"))
+    tokens = headline_tokens(spark, data_dir, stop_list, by=("source_host",),
+                             where=F.col("source_host").isNotNull())
+    hosted = tokens.withColumn("host", normalize_host("source_host"))
     counts = count_words(hosted, by=("host",))
     return top_k(counts, k, by=("host",)).select("host", "rank", "word", "cnt")
 
@@ -57,8 +57,9 @@ def top_words_per_host_by_year(spark: SparkSession, data_dir: str, k: int = 10,
     Shows how the dominant host shapes each year's list.  Posts without a
     host or a date are left out.
     """
-    tokens = headline_tokens(spark, data_dir, stop_list, by=("source_host", "year"))
-    hosted = tokens.where(F.col("source_host").isNotNull()).withColumn("host", normalize_host("source_host"))
+    tokens = headline_tokens(spark, data_dir, stop_list, by=("source_host", "year"),
+                             where=F.col("source_host").isNotNull())
+    hosted = tokens.withColumn("host", normalize_host("source_host"))
     counts = count_words(hosted, by=("host", "year"))
     return top_k(counts, k, by=("host", "year")).select("host", "year", "rank", "word", "cnt")
 
@@ -95,7 +96,7 @@ def word_lookup_by_year(spark: SparkSession, data_dir: str,
     list on each year row, not from a join.
     """
     words = list(dict.fromkeys(words))
-    posts = read_posts(spark, data_dir, ["news_date"]).where(F.col("news_date").isNotNull())
+    posts = read_posts(spark, data_dir, ["news_date"], where=F.col("news_date").isNotNull())
     years = posts.select(F.year("news_date").alias("year")).distinct()
     tokens = headline_tokens(spark, data_dir, stop_list=None, by=("year",))
     counts = count_words(tokens.where(F.col("word").isin(words)), by=("year",))

@@ -63,8 +63,8 @@ def duplicate_posts_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(headline, posts, first_date, last_date)`` for texts under two or more post ids."""
-    posts = read_posts(spark, data_dir, ["headline", "news_date"])
-    texts = posts.where(F.col("headline").isNotNull() & (F.col("headline") != ""))
+    texts = read_posts(spark, data_dir, ["headline", "news_date"],
+                       where=F.col("headline").isNotNull() & (F.col("headline") != ""))
     return (texts.groupBy("headline")
             .agg(F.count(F.lit(1)).alias("posts"), F.min("news_date").alias("first_date"),
                  F.max("news_date").alias("last_date"))
@@ -73,7 +73,7 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows_report(spark: SparkSession, data_dir: str, grace_days: int = 3) -> DataFrame:
     """``(news_date, posts, late_posts, early_posts)`` per news day."""
-    posts = read_posts(spark, data_dir, ["news_date", "fetched_at"]).where(F.col("news_date").isNotNull())
+    posts = read_posts(spark, data_dir, ["news_date", "fetched_at"], where=F.col("news_date").isNotNull())
     late = is_late("fetched_at", "news_date", grace_days)
     early = is_early("fetched_at", "news_date")
     return posts.groupBy("news_date").agg(
@@ -88,7 +88,7 @@ def host_share_report(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     The share's denominator, all posts with a host, is a scalar subquery, so
     no step gathers the host table in one task.
     """
-    posts = read_posts(spark, data_dir, ["source_host"]).where(F.col("source_host").isNotNull())
+    posts = read_posts(spark, data_dir, ["source_host"], where=F.col("source_host").isNotNull())
     hosts = posts.groupBy(normalize_host("source_host").alias("host")).agg(
         F.count(F.lit(1)).alias("posts"))
     total = posts.agg(F.count(F.lit(1))).scalar()
@@ -106,8 +106,8 @@ def day_calendar(spark: SparkSession, first: dt.date, last: dt.date) -> DataFram
 def daily_post_counts(spark: SparkSession, data_dir: str, span=NEWS_SPAN) -> DataFrame:
     """``(news_date, posts)`` for every day of the news span, 0 for days without posts."""
     first, last = span
-    posts = read_posts(spark, data_dir, ["news_date"]).where(
-        F.col("news_date").between(F.lit(first), F.lit(last)))
+    posts = read_posts(spark, data_dir, ["news_date"],
+                       where=F.col("news_date").between(F.lit(first), F.lit(last)))
     per_day = posts.groupBy("news_date").agg(F.count(F.lit(1)).alias("posts"))
     calendar = day_calendar(spark, first, last)
     return (calendar.join(per_day, "news_date", "left")
@@ -124,7 +124,8 @@ def dated_lines(posts: DataFrame) -> DataFrame:
 
 def dated_lines_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated lines of every post with a date and a headline."""
-    return dated_lines(read_posts(spark, data_dir, ["news_date", "headline"]))
+    usable = F.col("news_date").isNotNull() & F.col("headline").isNotNull()
+    return dated_lines(read_posts(spark, data_dir, ["news_date", "headline"], where=usable))
 
 
 def write_dated_lines(spark: SparkSession, data_dir: str, path: str) -> None:

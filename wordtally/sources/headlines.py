@@ -28,7 +28,15 @@ def distinct_posts(headlines: DataFrame) -> DataFrame:
     return headlines.dropDuplicates(["post_id"])
 
 
-def read_posts(spark: SparkSession, data_dir: str, columns=("post_id", "headline")) -> DataFrame:
-    """Distinct posts of the ``headlines`` table with the given columns."""
+def read_posts(spark: SparkSession, data_dir: str, columns=("post_id", "headline"), where=None) -> DataFrame:
+    """Distinct posts of the ``headlines`` table with the given columns.
+
+    ``where`` (a Column) keeps only some rows.  Copies of a post agree in
+    every column, so the filter is applied before de-duplication, where the
+    Parquet reader can take it and fewer rows are shuffled.
+    """
     cols = list(dict.fromkeys(["post_id", *columns]))
-    return distinct_posts(read_table(spark, data_dir, "headlines", cols))
+    rows = read_table(spark, data_dir, "headlines", cols)
+    if where is not None:
+        rows = rows.where(where)
+    return distinct_posts(rows)
