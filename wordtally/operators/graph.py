@@ -52,8 +52,8 @@ def pagerank(edges: DataFrame, by=(), damping: float = 0.85, tolerance: float =
     until the largest change of a score is below ``tolerance``.
 
     The normalised edges are hash-partitioned by their source node and the
-    scores by node, with the same partition count, and both are kept in the
-    checkpoint folder; an iteration joins them in place, and one
+    scores by node (adaptive execution sizes the partitions), and both are
+    kept in the checkpoint folder; an iteration joins them in place, and one
     aggregation per node adds the teleport share to the incoming
     contributions, so each iteration shuffles only those sums.  Iterations run in chains of
     ``check_every`` inside one plan, and each chain's result is checkpointed
@@ -62,11 +62,10 @@ def pagerank(edges: DataFrame, by=(), damping: float = 0.85, tolerance: float =
     spark = edges.sparkSession
     checkpoint_root(spark)
     by = list(by)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy(*by, "src").agg(F.sum("weight").alias("_W"))
     norm = (edges.join(out_w, [*by, "src"])
             .select(*by, F.col("src").alias("node"), "dst", (F.col("weight") / F.col("_W")).alias("_p"))
-            .repartition(parts, *by, "node").checkpoint(eager=True))
+            .repartition(*by, "node").checkpoint(eager=True))
     nodes = (norm.select(*by, "node").unionByName(norm.select(*by, F.col("dst").alias("node")))
              .distinct().join(out_w.withColumnRenamed("src", "node"), [*by, "node"], "left")
              .withColumn("_W", F.coalesce("_W", F.lit(0.0))))
@@ -80,7 +79,7 @@ def pagerank(edges: DataFrame, by=(), damping: float = 0.85, tolerance: float =
     # walk's stationary distribution, close to the answer, so fewer rounds.
     base = (base.select(*by, "node", ((1.0 - damping) / F.col("_n")).alias("_base"),
                         (F.col("_W") / F.col("_T")).alias("score"))
-            .repartition(parts, *by, "node").checkpoint(eager=True))
+            .repartition(*by, "node").checkpoint(eager=True))
     scores = base
     last_checked = base
     teleport = base.select(*by, "node", F.col("_base").alias("_in"))
