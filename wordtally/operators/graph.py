@@ -15,31 +15,50 @@ from wordtally.operators.joins import BROADCAST_ROW_LIMIT
 from wordtally.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node of each node's component.
 
-    ``edges`` holds undirected ``(src, dst)`` pairs.  Labels start as the
-    node itself and each round takes the smallest label among a node and its
-    neighbours, until no label changes.
+    ``edges`` holds undirected ``(src, dst)`` pairs of any sortable type; a
+    row with a null end is ignored and a self-link only names its node.
+
+    Every round points each node at the neighbour with the smallest hash
+    (itself included) and follows that pointer one step further, replaces the
+    ends of all edges by where they arrive and drops the edges that became self-links.  Hash order breaks up sorted
+    chains, so the graph shrinks by a constant share per round and a chain of
+    n nodes needs about log n rounds.  The rounds stop when no edge is left.
     """
     checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_iterations):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), F.col("component").alias("_offer")))
-        best = offered.groupBy("node").agg(F.min("_offer").alias("_offer"))
-        updated = (labels.join(best, "node", "left")
-                   .select("node", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                           (F.col("_offer") < F.col("component")).alias("_changed")))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    known = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    live = (known.unionByName(known.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .distinct().checkpoint(eager=True))
+    nodes = live.select(F.col("src").alias("node")).distinct()
+    live = live.where("src != dst")
+    steps = []
+    while not live.isEmpty():
+        def rank(name):
+            return F.struct(F.xxhash64(name).alias("h"), F.col(name).alias("node"))
+        points = (live.groupBy("src").agg(F.min(rank("dst")).alias("_best"))
+                  .select(F.col("src").alias("node"), F.least("_best", rank("src"))["node"].alias("to")))
+        onward = points.select(F.col("node").alias("to"), F.col("to").alias("_next"))
+        points = points.join(onward, "to").select("node", F.col("_next").alias("to")).checkpoint(eager=True)
+        steps.append(points)
+        live = (live.join(points.select(F.col("node").alias("src"), F.col("to").alias("_a")), "src")
+                .join(points.select(F.col("node").alias("dst"), F.col("to").alias("_b")), "dst")
+                .where("_a != _b").select(F.col("_a").alias("src"), F.col("_b").alias("dst"))
+                .distinct().checkpoint(eager=True))
+    roots = None
+    for points in reversed(steps):
+        if roots is None:
+            roots = points.withColumnRenamed("to", "root")
+        else:
+            later = roots.select(F.col("node").alias("to"), "root")
+            roots = (points.join(later, "to", "left").select("node", F.coalesce("root", "to").alias("root"))
+                     .checkpoint(eager=True))
+    if roots is None:
+        return nodes.withColumn("component", F.col("node"))
+    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
+    found = roots.join(smallest, "root").select("node", "component")
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def pagerank(edges: DataFrame, by=(), damping: float = 0.85, tolerance: float = 1e-9,

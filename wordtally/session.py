@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins and coalesces shuffle
 # partitions at run time; the session time zone is pinned to UTC so that
@@ -70,6 +70,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh work folder and read it back.
+
+    Cuts the lineage at a table every executor can read again, and gives
+    values such as generated row numbers one fixed state for later steps.
+    """
+    path = new_work_dir(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(module_name: str) -> None:
     """Pickle the Python functions of a module by value when Spark ships them.
 
