@@ -193,7 +193,7 @@ def resample_documents(spark: SparkSession, docs: DataFrame, sf_dir: str = "") -
     numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
     dither = F.pmod(F.xxhash64(row, F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
     copies = (mix_sources(numbered, id_col=row).where("taken > 0")
-              .select(row, F.floor(F.col("taken") / F.col("size") + dither).cast("int").alias("_copies_")))
+              .select(row, F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + dither).cast("int").alias("_copies_")))
     return (numbered.join(copies.where("_copies_ > 0"), row)
             .withColumn("_copy_", F.explode(F.sequence(F.lit(1), F.col("_copies_"))))
             .select(*docs.columns))
