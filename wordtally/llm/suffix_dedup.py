@@ -33,7 +33,7 @@ ship_by_value(__name__)
 
 LENGTH = 200
 ANCHOR = 64
-MOST_SORTED_TOGETHER = 200
+MOST_SORTED_TOGETHER = 2000
 
 
 def lyndon_groups(text: list[int]) -> tuple[list[int], list[int], list[int]]:
