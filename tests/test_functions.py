@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 
+import pytest
 from pyspark.sql import functions as F
 
 from wordtally.functions import (
@@ -104,11 +105,30 @@ def test_by_frequency_orders_ties_by_word(spark):
     assert [r["word"] for r in by_frequency(counts).collect()] == ["c", "a", "b", "d"]
 
 
-def test_gunzip_only_touches_compressed_rows(spark):
+def test_gunzip_only_touches_compressed_rows_and_nulls_damaged_ones(spark):
     from wordtally.sources.landed_files import gunzip_where
     whole = gzip.compress(b"one\ntwo\n")
-    rows = [(True, bytearray(whole)), (True, bytearray(whole[:-8])), (True, bytearray(b"not gzip")),
+    # Deliberately damaged: a cut member, a cut second member and content that is not gzip.
+    rows = [(True, bytearray(whole)), (True, bytearray(whole[:-8])), (True, bytearray(whole + whole[:-9])),
+            (True, bytearray(b"not gzip")),
             (False, bytearray(b"plain")), (True, bytearray(b""))]
     df = spark.createDataFrame(rows, "gz boolean, c binary")
-    got = [bytes(r[0]) for r in df.select(gunzip_where("c", df["gz"])).collect()]
-    assert got == [b"one\ntwo\n", b"one\ntwo\n", b"", b"plain", b""]
+    got = [r[0] and bytes(r[0]) for r in df.select(gunzip_where("c", df["gz"])).collect()]
+    assert got[:5] == [b"one\ntwo\n", None, None, None, b"plain"] and not got[5]
+
+
+def test_damaged_gzip_file_stops_a_count_and_has_no_lines_in_the_inventory(spark):
+    from wordtally.sources.landed_files import inventory, landed_lines
+    # Deliberately damaged in the middle.
+    data = bytearray(gzip.compress(b"2010/01/01 some words\n" * 500))
+    data[40:60] = b"x" * 20
+    files = spark.createDataFrame([("a/headlines.txt.gz", data)], "path string, content binary")
+    with pytest.raises(Exception, match="damaged gzip file: a/headlines.txt.gz"):
+        landed_lines(files).collect()
+    assert inventory(files).first()["lines"] is None
+
+
+def test_export_fields_may_be_very_long():
+    from wordtally.sources.csv_exports import parse_export
+    text = "word " * 40_000
+    assert parse_export(f'Date,News\n2010-01-01,"{text}"\n') == [(1, "2010-01-01", text)]

@@ -33,6 +33,11 @@ def kept_of(text, stop):
     return [t for t in re.findall("[A-Za-z]+", folded) if t not in stop]
 
 
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(500).selectExpr("id AS src", "id + 1 AS dst")
+    assert {r["component"] for r in connected_components(chain).collect()} == {0}
+
+
 def test_components_match_union_find(spark, sf_dir):
     posts, stop = posts_and_stop(sf_dir)
     shared = collections.Counter()

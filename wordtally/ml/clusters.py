@@ -8,7 +8,7 @@ from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtally.ml.documents import post_documents
+from wordtally.ml.documents import post_documents, vocabulary_size
 from wordtally.plans.corpus import DEFAULT_STOP_LIST
 
 
@@ -23,7 +23,7 @@ def headline_clusters(spark: SparkSession, data_dir: str, clusters: int = 10, to
     """
     docs = post_documents(spark, data_dir, stop_list).where(F.size("words") > 0).checkpoint(eager=True)
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="words", outputCol="tf", minDF=2),
+        CountVectorizer(inputCol="words", outputCol="tf", minDF=2, vocabSize=vocabulary_size(docs)),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster"),
@@ -34,7 +34,8 @@ def headline_clusters(spark: SparkSession, data_dir: str, clusters: int = 10, to
     tf = tokens.groupBy("post_id", "cluster", "word").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))
-    weights = (tf.join(df, "word").groupBy("cluster", "word").agg(F.sum(F.col("tf") * idf).alias("weight")))
+    summed = tf.groupBy("cluster", "word").agg(F.sum("tf").alias("tf"))
+    weights = summed.join(df, "word").select("cluster", "word", (F.col("tf") * idf).alias("weight"))
     order = Window.partitionBy("cluster").orderBy(F.col("weight").desc(), F.col("word").asc())
     leading = (weights.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= top_words)
                .select("cluster", F.col("_rn").cast("long").alias("rank"), "word", "weight"))

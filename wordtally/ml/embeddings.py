@@ -16,6 +16,7 @@ def fit_word_vectors(spark: SparkSession, data_dir: str, size: int = 50, min_cou
     """A word2vec model over each post's kept words, in headline order."""
     docs = post_documents(spark, data_dir, stop_list).where(F.size("words") > 1)
     return Word2Vec(vectorSize=size, minCount=min_count, windowSize=window, seed=seed,
+                    numPartitions=spark.sparkContext.defaultParallelism,
                     inputCol="words", outputCol="vector").fit(docs)
 
 

@@ -117,5 +117,5 @@ def pagerank(edges: DataFrame, by=(), damping: float = 0.85, tolerance: float =
                      .agg(F.max(F.abs(F.col("score") - F.col("_old")))).collect()[0][0])
             last_checked = scores
             if delta is None or delta < tolerance:
-                break
-    return scores.select(*by, "node", "score")
+                return scores.select(*by, "node", "score")
+    raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.plans.corpus import DEFAULT_STOP_LIST, headline_tokens
+from wordtally.operators.joins import broadcast_if_bounded
 from wordtally.sources.stop_lists import load_stop_words
 
 
@@ -16,7 +17,7 @@ def stop_list_coverage(spark: SparkSession, data_dir: str, stop_list=DEFAULT_STO
     tokens reach the aggregation.
     """
     stop = load_stop_words(spark, data_dir, stop_list)
-    entries = F.broadcast(stop.words)
+    entries = broadcast_if_bounded(stop.words, stop.max_size)
     tokens = headline_tokens(spark, data_dir, stop_list=None)
     hits = (tokens.join(entries, "word", "left_semi")
             .groupBy("word").agg(F.count(F.lit(1)).alias("removed")))

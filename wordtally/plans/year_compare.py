@@ -10,6 +10,7 @@ from wordtally.operators.ranking import score_key, top_k
 from wordtally.operators.tokens import tokenize
 from wordtally.plans.corpus import DEFAULT_STOP_LIST, dated_posts
 from wordtally.plans.headline_words import top_words_by_year, year_word_counts
+from wordtally.operators.joins import broadcast_if_bounded
 from wordtally.sources.stop_lists import load_stop_words
 
 
@@ -70,7 +71,7 @@ def year_summary(spark: SparkSession, data_dir: str, stop_list=DEFAULT_STOP_LIST
     post_counts = posts.groupBy("year").agg(F.count(F.lit(1)).alias("posts"))
     counts = count_words(tokenize(posts, "headline", ("year",)), by=("year",))
     stop = load_stop_words(spark, data_dir, stop_list)
-    flags = F.broadcast(stop.words.select("word", F.lit(True).alias("_stop")))
+    flags = broadcast_if_bounded(stop.words.select("word", F.lit(True).alias("_stop")), stop.max_size)
     flagged = counts.join(flags, "word", "left").withColumn("_kept", F.col("_stop").isNull())
     kept = F.col("_kept")
     per_year = flagged.groupBy("year").agg(

@@ -30,6 +30,7 @@ def parse_export(text: str):
     Records end at LF, CRLF or CR outside quotes; the first non-empty record
     is the header and is skipped, as are empty records.
     """
+    csv.field_size_limit((1 << 31) - 1)
     out = []
     seen_header = False
     for record in csv.reader(io.StringIO(text, newline="")):
