@@ -133,22 +133,22 @@ def fit_logistic(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
         always = 4.0 if not len(labels) or labels[0] == 1 else -4.0
         return np.zeros(FEATURES, dtype=np.float32), 1.0, always
     slots = np.concatenate([r[0] for r in rows])
-    values = np.concatenate([r[1] for r in rows]) * 10
-    owner = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
+    values = np.concatenate([r[1] for r in rows]) * np.float32(10)
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[0]) for r in rows])
     fitted = np.arange(len(rows)) % 4 != 0
     if len(np.unique(labels[fitted])) < 2 or len(np.unique(labels[~fitted])) < 2:
         fitted = np.ones(len(rows), dtype=bool)
     share = labels[fitted].mean()
     importance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) * fitted / fitted.sum()
-    weights, bias = np.zeros(FEATURES), 0.0
+    weights, bias = np.zeros(FEATURES, dtype=np.float32), np.float32(0)
     mean, square = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, steps + 1):
         score = np.bincount(owner, weights=weights[slots] * values, minlength=len(rows)) + bias
         error = (1 / (1 + np.exp(-score)) - labels) * importance
-        slope = np.append(np.bincount(slots, weights=error[owner] * values, minlength=FEATURES), error.sum())
+        slope = np.append(np.bincount(slots, weights=error.astype(np.float32)[owner] * values, minlength=FEATURES), error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         change = 0.3 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-7)
-        weights, bias = weights * 0.999 - change[:-1], bias - change[-1]
+        weights, bias = (weights * 0.999 - change[:-1]).astype(np.float32), bias - np.float32(change[-1])
     score = np.bincount(owner, weights=weights[slots] * values, minlength=len(rows)) + bias
     held = ~fitted if not fitted.all() else fitted
     a, b = calibrate(score[held], labels[held])
@@ -197,7 +197,7 @@ def train_rules(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
     kind = sample.schema["_id"].dataType.simpleString()
     rows = sample.mapInArrow(featurize, f"id {kind}, label int, slots binary, amounts binary").collect()
     rows.sort(key=lambda r: r.id)
-    return fit_logistic([(np.frombuffer(r.slots, np.uint16).astype(np.int64), np.frombuffer(r.amounts, np.float32))
+    return fit_logistic([(np.frombuffer(r.slots, np.uint16), np.frombuffer(r.amounts, np.float32))
                          for r in rows], np.array([r.label for r in rows]))
 
 
