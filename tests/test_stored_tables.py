@@ -37,3 +37,20 @@ def test_unfinished_version_is_ignored(spark, scratch_dir):
 
 def test_absent_table_reads_empty(spark, scratch_dir):
     assert read_stored(spark, os.path.join(scratch_dir, "none"), SCHEMA, "year").count() == 0
+
+
+def test_only_current_versions_are_read(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "many")
+    for i in range(6):
+        write_version(spark.createDataFrame([("a", i, 2008), ("b", i, 2009 + i % 2)], SCHEMA), table, "year")
+    stored = read_stored(spark, table, SCHEMA, "year")
+    assert rows_of(stored) == [("a", 5, 2008), ("b", 4, 2009), ("b", 5, 2010)]
+    folders = {f.split("/many/")[1].rsplit("/", 1)[0] for f in stored.inputFiles()}
+    assert folders == {"v=6/year=2008", "v=5/year=2009", "v=6/year=2010"}
+
+
+def test_partition_values_with_special_characters(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "names")
+    rows = [("run 1/a:b%", 1), ("x=y", 2), ("{z}", 3)]
+    write_version(spark.createDataFrame(rows, "name string, n int").select("n", "name"), table, "name")
+    assert rows_of(read_stored(spark, table, "name string, n int", "name")) == sorted(rows)

@@ -2,24 +2,23 @@
 
 A stored table is a folder of versions.  Each update writes only the
 partitions it changes into a new folder ``v=<n>`` (a whole-table snapshot
-when the table has no partition column) and then drops an empty commit
-marker ``_commits/v=<n>``.  Readers take, for every partition value, the
-newest committed version that holds it.  So an update never deletes or
-overwrites files, a reader sees either all of an update or none of it, and
-an update that died before its marker is ignored.  Old versions stay for
-the owner of the table to expire.
+when the table has no partition column) and then puts a commit marker at
+``_commits/v=<n>``.  The marker says, for every partition of the table, which
+version holds its current rows, so readers open those folders and no others.
+An update never deletes or overwrites files, a reader sees either all of an
+update or none of it, and an update that died before its marker is ignored.
+Old versions stay for the owner of the table to expire.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
-# Folder name Spark gives the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,44 +61,54 @@ def write_version(rows: DataFrame, table: str, partition_col: str | None = None,
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.save(f"{table}/v={version}")
-    fs, marker = _fs(spark, f"{table}/{COMMITS}/v={version}")
-    fs.create(marker, False).close()
+    current = current_partitions(spark, table) if partition_col else {}
+    written = _child_names(spark, f"{table}/v={version}") if partition_col else []
+    current |= {name: version for name in written if name.startswith(f"{partition_col}=")}
+    _commit(spark, table, version, current)
     return version
 
 
-def _latest_by_partition(spark: SparkSession, table: str, partition_col: str, versions) -> list[tuple[int, str]]:
-    newest: dict[str, int] = {}
-    prefix = f"{partition_col}="
-    for v in versions:
-        for name in _child_names(spark, f"{table}/v={v}"):
-            if name.startswith(prefix):
-                value = unquote(name[len(prefix):])
-                newest[None if value == NULL_PARTITION else value] = v
-    return [(v, value) for value, v in newest.items()]
+def _commit(spark: SparkSession, table: str, version: int, current: dict[str, int]) -> None:
+    """Write the marker under another name first, so that a marker is always whole."""
+    fs, draft = _fs(spark, f"{table}/{COMMITS}/draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(current).encode()))
+    out.close()
+    marker = _fs(spark, f"{table}/{COMMITS}/v={version}")[1]
+    if fs.exists(marker) or not fs.rename(draft, marker):
+        raise RuntimeError(f"version {version} of {table} was committed by another update")
+
+
+def current_partitions(spark: SparkSession, table: str) -> dict[str, int]:
+    """Folder name of every partition of ``table`` and the version with its current rows."""
+    versions = committed_versions(spark, table)
+    if not versions:
+        return {}
+    fs, marker = _fs(spark, f"{table}/{COMMITS}/v={versions[-1]}")
+    stream = fs.open(marker)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def read_stored(spark: SparkSession, table: str, schema: str, partition_col: str | None = None,
                 fmt: str = "parquet") -> DataFrame:
     """The current content of ``table`` with ``schema`` (partition column included).
 
-    An absent table reads as empty.  The choice of versions is made from
-    the folder listing (one entry per version and partition), and the data
-    is then read with the version as a partition column, so unchosen
-    versions are pruned by partition.
+    An absent table reads as empty.  Only the folders that the newest commit
+    marker names are listed and read, however many versions there are.
     """
     versions = committed_versions(spark, table)
     if not versions:
         return spark.createDataFrame([], schema)
     if partition_col is None:
         return spark.read.format(fmt).schema(schema).load(f"{table}/v={versions[-1]}")
-    chosen = _latest_by_partition(spark, table, partition_col, versions)
-    if not chosen:
+    folders = [f"{table}/v={v}/{name}" for name, v in current_partitions(spark, table).items()]
+    if not folders:
         return spark.createDataFrame([], schema)
-    picks = spark.createDataFrame(chosen, "v int, _value string")
-    data = spark.read.format(fmt).schema(f"{schema}, v int").load(table)
-    cond = (data["v"] == picks["v"]) & data[partition_col].cast("string").eqNullSafe(picks["_value"])
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return data.join(F.broadcast(picks), cond, "left_semi").select(*columns)
+    data = spark.read.format(fmt).schema(f"{schema}, v int").option("basePath", table).load(folders)
+    return data.drop("v").select(*[c.strip().split(" ")[0] for c in schema.split(",")])
 
 
 def upsert_rows(changed: DataFrame, table: str, keys, partition_col: str, schema: str) -> int:
