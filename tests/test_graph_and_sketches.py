@@ -70,12 +70,13 @@ def test_connected_components_small(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
 
 
-def test_pagerank_matches_linear_solve(spark):
+@pytest.mark.parametrize("undirected", [False, True])
+def test_pagerank_matches_linear_solve(spark, undirected):
     # A made-up weighted graph with two components.
     und = [("a", "b", 3.0), ("b", "c", 1.0), ("a", "c", 2.0), ("c", "d", 5.0), ("x", "y", 1.0)]
     rows = [(1, s, d, w) for s, d, w in und] + [(1, d, s, w) for s, d, w in und]
     edges = spark.createDataFrame(rows, "g int, src string, dst string, weight double")
-    got = {r["node"]: r["score"] for r in pagerank(edges, by=("g",), tolerance=1e-13).collect()}
+    got = {r["node"]: r["score"] for r in pagerank(edges, by=("g",), tolerance=1e-13, undirected=undirected).collect()}
     nodes = sorted({n for s, d, _ in und for n in (s, d)})
     idx = {n: i for i, n in enumerate(nodes)}
     m = np.zeros((len(nodes), len(nodes)))

@@ -62,60 +62,64 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, by=(), damping: float = 0.85, tolerance: float = 1e-9,
-             max_iterations: int = 300, check_every: int = 10) -> DataFrame:
+             max_iterations: int = 300, check_every: int = 10, undirected: bool = False) -> DataFrame:
     """``(by..., node, score)``: weighted PageRank of each graph in ``edges``.
 
     ``edges`` holds directed ``(by..., src, dst, weight)``; each graph (one
     per ``by`` value) solves s(a) = (1 - d) / N + d * sum over edges b->a of
     s(b) * w(b, a) / W(b), W(b) being the total weight leaving b.  Iterates
-    until the largest change of a score is below ``tolerance``.
+    until no score changes by ``tolerance`` or more in an iteration, and
+    raises an error if ``max_iterations`` do not suffice.
 
-    The normalised edges are hash-partitioned by their source node and the
-    scores by node (adaptive execution sizes the partitions), and both are
-    kept in the checkpoint folder; an iteration joins them in place, and one
-    aggregation per node adds the teleport share to the incoming
-    contributions, so each iteration shuffles only those sums.  Iterations run in chains of
-    ``check_every`` inside one plan, and each chain's result is checkpointed
-    and compared with the previous one.
+    With ``undirected`` every edge must be there in both directions with the
+    same weight.  Such a graph's eigenvalues are real, so Chebyshev's method
+    applies: it mixes each iterate with the one before and needs about a
+    third of the iterations.
+
+    The links, and for every node a row that carries its own share and its
+    previous score on, are stored partitioned by source node.  An iteration
+    is one join with the scores and one aggregation, which shuffles partial
+    sums only.  Every ``check_every`` iterations the scores are checkpointed.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     by = list(by)
     out_w = edges.groupBy(*by, "src").agg(F.sum("weight").alias("_W"))
-    norm = (edges.join(out_w, [*by, "src"])
-            .select(*by, F.col("src").alias("node"), "dst", (F.col("weight") / F.col("_W")).alias("_p"))
-            .repartition(*by, "node").checkpoint(eager=True))
-    nodes = (norm.select(*by, "node").unionByName(norm.select(*by, F.col("dst").alias("node")))
+    links = edges.join(out_w, [*by, "src"]).select(
+        *by, F.col("src").alias("node"), "dst", (F.col("weight") / F.col("_W") * damping).alias("_p"),
+        F.lit(None).cast("double").alias("_base"))
+    nodes = (edges.select(*by, F.col("src").alias("node")).unionByName(edges.select(*by, F.col("dst").alias("node")))
              .distinct().join(out_w.withColumnRenamed("src", "node"), [*by, "node"], "left")
-             .withColumn("_W", F.coalesce("_W", F.lit(0.0))))
+             .withColumn("_W", F.coalesce("_W", F.lit(0.0))).checkpoint(eager=True))
     if by:
         totals = nodes.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.sum("_W").alias("_T"))
-        base = nodes.join(totals, by)
+        nodes = nodes.join(totals, by)
     else:
-        base = (nodes.withColumn("_n", nodes.agg(F.count(F.lit(1))).scalar())
-                .withColumn("_T", nodes.agg(F.sum("_W")).scalar()))
+        nodes = (nodes.withColumn("_n", nodes.agg(F.count(F.lit(1))).scalar())
+                 .withColumn("_T", nodes.agg(F.sum("_W")).scalar()))
+    own = nodes.select(*by, "node", F.col("node").alias("dst"), F.lit(0.0).alias("_p"),
+                       ((1.0 - damping) / F.col("_n")).alias("_base"))
+    links = links.unionByName(own).repartition(*by, "node").checkpoint(eager=True)
     # Start from the weighted degree share: for undirected graphs it is the
     # walk's stationary distribution, close to the answer, so fewer rounds.
-    base = (base.select(*by, "node", ((1.0 - damping) / F.col("_n")).alias("_base"),
-                        (F.col("_W") / F.col("_T")).alias("score"))
-            .repartition(*by, "node").checkpoint(eager=True))
-    scores = base
-    last_checked = base
-    teleport = base.select(*by, "node", F.col("_base").alias("_in"))
+    scores = nodes.select(*by, "node", (F.col("_W") / F.col("_T")).alias("score"),
+                          F.lit(0.0).alias("_before")).checkpoint(eager=True)
     # One score row per node: broadcast it when the node count allows, so
-    # the edge table is joined where it lies and never shuffled again.
-    small = base.count() <= BROADCAST_ROW_LIMIT
+    # the links are joined where they lie and never shuffled again.
+    small = scores.count() <= BROADCAST_ROW_LIMIT
+    mix = 1.0
     for i in range(1, max_iterations + 1):
-        current = scores.select(*by, "node", "score")
-        contrib = (norm.join(F.broadcast(current) if small else current, [*by, "node"])
-                   .select(*by, F.col("dst").alias("node"), (F.col("score") * F.col("_p") * damping).alias("_in")))
-        scores = (teleport.unionByName(contrib).groupBy(*by, "node")
-                  .agg(F.sum("_in").alias("score")))
+        if undirected and i > 1:
+            mix = 1.0 / (1.0 - damping ** 2 * (0.5 if i == 2 else mix / 4))
+        is_own = F.col("_base").isNotNull()
+        step = F.when(is_own, mix * F.col("_base") + (1.0 - mix) * F.col("_before")).otherwise(
+            mix * F.col("_p") * F.col("score"))
+        scores = (links.join(F.broadcast(scores) if small else scores, [*by, "node"])
+                  .select(*by, F.col("dst").alias("node"), step.alias("_in"), F.when(is_own, F.col("score")).alias("_old"))
+                  .groupBy(*by, "node").agg(F.sum("_in").alias("score"), F.max("_old").alias("_before")))
         if i % check_every == 0 or i == max_iterations:
             scores = scores.checkpoint(eager=True)
-            delta = (scores.join(last_checked.select(*by, "node", F.col("score").alias("_old")), [*by, "node"])
-                     .agg(F.max(F.abs(F.col("score") - F.col("_old")))).collect()[0][0])
-            last_checked = scores
-            if delta is None or delta < tolerance:
+            change = scores.agg(F.max(F.abs(F.col("score") - F.col("_before")))).first()[0]
+            if change is None or change < tolerance:
                 return scores.select(*by, "node", "score")
     raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from wordtally.session import checkpoint_root
 
 
-# Decimal places a floating score keeps when it is used to order rows.
+# Significant digits a floating score keeps when it is used to order rows.
 # Scores that are mathematically equal (2 ln 3 and ln 9, say) can differ in
 # their last bits; rounding makes them tie, so the tie columns decide.
-SCORE_DECIMALS = 9
+SCORE_DIGITS = 10
 
 
 def score_key(score) -> F.Column:
-    """A floating score rounded for ordering (see SCORE_DECIMALS)."""
+    """A floating score rounded for ordering, relative to its size (see SCORE_DIGITS)."""
     c = F.col(score) if isinstance(score, str) else score
-    return F.round(c, SCORE_DECIMALS)
+    return F.when(c.isNotNull(), F.format_string(f"%.{SCORE_DIGITS - 1}e", c.cast("double")).cast("double"))
 
 
 def frequency_order(cnt_col: str = "cnt", ties=("word",)):
