@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from wordtally.operators.counts import count_words
 from wordtally.operators.joins import broadcast_if_small
 from wordtally.operators.tokens import kept_tokens
-from wordtally.plans.corpus import DEFAULT_STOP_LIST, dated_posts
+from wordtally.plans.corpus import DEFAULT_STOP_LIST
 from wordtally.session import new_work_dir
 from wordtally.sinks.stored_tables import read_stored, write_version
+from wordtally.sources.headlines import distinct_posts
 from wordtally.sources.stop_lists import load_stop_words
+from wordtally.sources.tables import read_table
 
 STORE_SCHEMA = "word string, cnt bigint, merged_day date, year int"
 
@@ -44,13 +46,19 @@ def merge_days(spark: SparkSession, data_dir: str, store_dir: str, days: DataFra
     Days already in the ledger are skipped, so re-running a day, or a batch
     of days, changes nothing.  Only the partitions of the years those days
     belong to get a new version.  Returns the newly merged days.
+
+    Days are chosen before copies of posts are removed, so only their posts
+    are shuffled, and the span of ``days`` reaches the Parquet reader.
     """
-    posts = dated_posts(spark, data_dir)
+    rows = read_table(spark, data_dir, "headlines", ["post_id", "news_date", "headline"]).where("news_date IS NOT NULL")
     if days is not None:
-        posts = posts.join(broadcast_if_small(days.select("news_date").distinct()), "news_date", "left_semi")
+        first, last = days.agg(F.min("news_date"), F.max("news_date")).first()
+        rows = rows.where(F.col("news_date").between(F.lit(first), F.lit(last)))
+        rows = rows.join(broadcast_if_small(days.select("news_date").distinct()), "news_date", "left_semi")
     ledger = broadcast_if_small(merged_days(spark, store_dir).select(F.col("merged_day").alias("news_date")))
-    fresh = posts.join(ledger, "news_date", "left_anti")
-    new_days = fresh.select("year", F.col("news_date").alias("merged_day")).distinct().checkpoint(eager=True)
+    rows = rows.join(ledger, "news_date", "left_anti").withColumn("year", F.year("news_date"))
+    fresh = distinct_posts(rows)
+    new_days = rows.select("year", F.col("news_date").alias("merged_day")).distinct().checkpoint(eager=True)
     if new_days.isEmpty():
         return new_days
     stop = load_stop_words(spark, data_dir, stop_list)
