@@ -68,9 +68,11 @@ def word_counts_default(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts(spark, data_dir, stop_list=None, case_sensitive=True)
 
 
-def year_word_counts(spark: SparkSession, data_dir: str, stop_list=DEFAULT_STOP_LIST) -> DataFrame:
+def year_word_counts(spark: SparkSession, data_dir: str, stop_list=DEFAULT_STOP_LIST,
+                     case_sensitive: bool = False) -> DataFrame:
     """``(year, word, cnt)``: occurrences per news year; undated posts are left out."""
-    return count_words(headline_tokens(spark, data_dir, stop_list, by=("year",)), by=("year",))
+    tokens = headline_tokens(spark, data_dir, stop_list, by=("year",), case_sensitive=case_sensitive)
+    return count_words(tokens, by=("year",))
 
 
 def kept_token_total(spark: SparkSession, data_dir: str, stop_list=DEFAULT_STOP_LIST) -> DataFrame:
@@ -97,10 +99,10 @@ def top_words_overall(spark: SparkSession, data_dir: str, k: int = 100,
     return top_k(word_counts(spark, data_dir, stop_list), k).select("rank", "word", "cnt")
 
 
-def top_words_by_year(spark: SparkSession, data_dir: str, k: int = 100,
-                      stop_list=DEFAULT_STOP_LIST) -> DataFrame:
+def top_words_by_year(spark: SparkSession, data_dir: str, k: int = 100, stop_list=DEFAULT_STOP_LIST,
+                      case_sensitive: bool = False) -> DataFrame:
     """``(year, rank, word, cnt)``: the k most frequent kept words of each news year."""
-    return (top_k(year_word_counts(spark, data_dir, stop_list), k, by=("year",))
+    return (top_k(year_word_counts(spark, data_dir, stop_list, case_sensitive), k, by=("year",))
             .select("year", "rank", "word", "cnt"))
 
 

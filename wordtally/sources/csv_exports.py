@@ -54,6 +54,11 @@ def _parse_batches(batches):
         yield pd.DataFrame(rows, columns=["path", "record_no", "date_field", "news_field"])
 
 
+def csv_records(texts: DataFrame) -> DataFrame:
+    """The data records of each CSV export in ``(path, text)``, fields as text."""
+    return texts.mapInPandas(_parse_batches, RECORD_SCHEMA)
+
+
 def export_records(files: DataFrame, name: str = "export.csv") -> DataFrame:
     """``(path, record_no, news_date, headline, line)`` for each record of each export.
 
@@ -62,7 +67,7 @@ def export_records(files: DataFrame, name: str = "export.csv") -> DataFrame:
     """
     chosen = named_files(files, [name]).select(
         "path", decode_utf8("content").alias("text"))
-    records = chosen.mapInPandas(_parse_batches, RECORD_SCHEMA)
+    records = csv_records(chosen)
     news_date = F.to_date(F.try_to_timestamp("date_field", F.lit("yyyy-MM-dd")))
     return records.select(
         "path", "record_no", news_date.alias("news_date"), F.col("news_field").alias("headline"),
