@@ -128,7 +128,8 @@ def upsert_rows(changed: DataFrame, table: str, keys, partition_col: str, schema
     new_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
     same_key = [current[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
     kept = current.join(new_keys, same_key[0] if len(same_key) == 1 else _all(same_key), "left_anti")
-    return write_version(kept.unionByName(changed), table, partition_col)
+    # One task per partition of the table, or several for a large one, keeps the files few.
+    return write_version(kept.unionByName(changed).hint("rebalance", partition_col), table, partition_col)
 
 
 def _all(conditions):
