@@ -16,6 +16,8 @@ one task: positions come from sums over hash buckets, and joins run on
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,6 @@ from wordtally.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
-ROWS_PER_BUCKET = 20_000
 PERMUTATION_ROUNDS = 24
 
 
@@ -39,9 +40,11 @@ def lay_out(sizes: DataFrame) -> DataFrame:
 
     Equal rows are counted before they are placed, so a row that repeats very
     often stays one row until the end, and reruns place equal rows alike.
+    There are as many hash buckets as rows in each, so neither the sums over
+    buckets nor those inside one sort more than the root of all rows together.
     """
     rows = sizes.groupBy("id", "source", "size").agg(F.count("*").alias("copies"))
-    buckets = rows.count() // ROWS_PER_BUCKET + 1
+    buckets = math.isqrt(rows.count()) + 1
     order = F.xxhash64("id", "size")
     rows = rows.withColumn("bucket", F.pmod(order, F.lit(buckets))).checkpoint(eager=True)
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
