@@ -29,7 +29,7 @@ ship_by_value(__name__)
 
 SEGMENT_BYTES = 32 << 10
 CHUNK_BYTES = 8 << 10
-ARCHIVE_BYTES = 32 << 20
+ARCHIVE_RECORDS = 4096
 BATCH_BYTES = 8 << 20
 RECORD_END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -101,7 +101,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     Among equal payloads of at least ``least_revisit_bytes`` the row with the
     smallest id is the response and the others revisit it; of repeated rows
     exactly one is the response.  A null text is an empty payload; a null id
-    comes after all others.
+    comes after all others.  The list of revisits is written first, so its
+    size is known when it meets the pages and a short list moves to them.
     """
     rows = materialize(pages.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("sort"),
@@ -110,9 +111,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     rank = F.struct(F.col("sort").isNull().alias("no_id"), "sort", "row", "id")
     light = rows.select("row", "digest", rank.alias("rank")).where(F.col("size") >= least_revisit_bytes)
     firsts = light.groupBy("digest").agg(F.min("rank").alias("first"))
-    revisits = light.join(firsts, "digest").where(F.col("rank.row") != F.col("first.row")).select(
-        "row", F.concat(F.lit("<urn:page:"), F.coalesce("first.id", F.lit("")), F.lit(":"), "first.row", F.lit(">")).alias("refers_to"))
-    files = (rows.agg(F.sum("size")).first()[0] or 0) // ARCHIVE_BYTES + 1
+    revisits = materialize(light.join(firsts, "digest").where(F.col("rank.row") != F.col("first.row")).select(
+        "row", F.concat(F.lit("<urn:page:"), F.coalesce("first.id", F.lit("")), F.lit(":"), "first.row", F.lit(">")).alias("refers_to")),
+        "revisits")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +129,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                     found, size = [], 0
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["value"])
 
-    (rows.join(revisits, "row", "left").select("row", "id", "url", "payload", "refers_to").repartition(files, "row")
+    (rows.join(revisits, "row", "left").select("row", "id", "url", "payload", "refers_to")
      .mapInArrow(build, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))
+     .write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path))
 
 
 def parse_records(content: bytes) -> Iterator[tuple]:
