@@ -100,7 +100,7 @@ def _listed(spans: Column) -> Column:
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str = "") -> DataFrame:
-    """Replace every marked span by a fixed mark; ``n_chars`` follows, other columns stay."""
+    """Replace every marked span by a fixed mark; ``n_chars`` follows if there is one, other columns stay."""
     row = "_row_number_"
     numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
     found = (scan_secrets(numbered.withColumn("_source_", F.col("source")), id_col=row, owner_col="_source_")
@@ -113,8 +113,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str = "") -> Da
     kept = F.aggregate("_spans_", F.expr("struct(0 AS at, CAST(array() AS array<string>) AS parts)"), cut)
     text = F.concat(F.array_join(kept["parts"], ""), F.substring(F.col("text"), kept["at"] + 1, F.length("text")))
     clean = numbered.join(found, row, "left").withColumn("text", F.when(F.col("_spans_").isNull(), F.col("text")).otherwise(text))
-    return clean.withColumn("n_chars", F.when(F.col("_spans_").isNull(), F.col("n_chars")).otherwise(
-        F.length("text").cast("long"))).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.when(F.col("_spans_").isNull(), F.col("n_chars")).otherwise(
+            F.length("text").cast("long")))
+    return clean.select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
