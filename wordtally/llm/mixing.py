@@ -27,6 +27,7 @@ from wordtally.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
+SLOTS_PER_TASK = 1 << 20
 PERMUTATION_ROUNDS = 24
 
 
@@ -125,7 +126,9 @@ def draw_slots(sources: DataFrame, seed: int) -> DataFrame:
               .withColumn("over_before", F.coalesce(F.sum(F.greatest(F.col("total") - F.col("quota"), F.lit(0))).over(before), F.lit(0)))
               .withColumn("short_before", F.coalesce(F.sum(F.greatest(F.col("quota") - F.col("total"), F.lit(0))).over(before), F.lit(0)))
               .select("source_no", "quota", "total", "over_before", "short_before"))
-    taken = (drawn.join(totals, "source_no")
+    # Few short rows become many slots here, so they are dealt out by the number of slots.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), slots // SLOTS_PER_TASK)
+    taken = (drawn.repartition(tasks, "shard", "source_no").join(totals, "source_no")
              .withColumn("slot", F.explode(F.expr("sequence(first, first + drawn - 1)"))))
     free = taken.where("slot >= quota").select("shard", F.expr("over_before + slot - quota").alias("spare"))
     missing = (totals.where("total < quota").withColumn("slot", F.explode(F.expr("sequence(total, quota - 1)")))
