@@ -60,3 +60,19 @@ def test_vectors_match_brute_force(spark):
     for i, links, group in zip(names, linked.sum(axis=1) - 1, groups(linked, names)):
         assert got[i] == (links, group, i == group)
     assert all(got[i] == (0, i, True) for i, _ in odd)
+
+
+def test_close_pairs_are_found_in_a_crowd_of_loosely_similar_vectors(spark):
+    draw = np.random.default_rng(8)
+    n = 12000
+    for shared in (0.0, 1.2):  # evenly spread, and all within a wide cone
+        units = draw.normal(size=(n, 48)) + shared * draw.normal(size=48)
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        aside = draw.normal(size=(n // 2, 48))
+        aside -= (aside * units[::2]).sum(axis=1, keepdims=True) * units[::2]
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        units[1::2] = 0.901 * units[::2] + (1 - 0.901 ** 2) ** 0.5 * aside
+        rows = spark.createDataFrame(list(enumerate(units.tolist())), "vec_id long, embedding array<double>")
+        got = near_duplicate_vectors(rows).toPandas().sort_values("vec_id")
+        expected = (units @ units.T >= 0.9).sum(axis=1) - 1
+        assert expected.sum() >= n and (got.n_links.to_numpy() == expected).mean() >= 0.998
