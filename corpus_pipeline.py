@@ -6,7 +6,7 @@ written as Parquet and read again as the next stage's documents:
 1. quality rules drop documents that are too short, repetitive or noisy;
 2. of every group of near-duplicates one document stays;
 3. secrets are replaced by a fixed mark;
-4. documents are repeated or left out so that the sources meet their targets;
+4. documents are repeated, cut or left out so that the sources meet their targets;
 5. the documents become token sequences of fixed length with little waste.
 
 All stages but the last keep the columns of the documents.

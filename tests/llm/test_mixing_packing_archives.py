@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from wordtally.llm.mixing import mix_sources
+from wordtally.llm.mixing import mix_sources, mixed_blocks, resample_documents
 from wordtally.llm.packing import encoder, pack_pieces, plan_sequences, read_tokenizer, tokenize_pieces
 from wordtally.llm.warc import read_pages, read_records, write_archives
 from wordtally.session import materialize, new_work_dir
@@ -26,6 +26,22 @@ def test_every_source_meets_its_target(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_holds_the_drawn_words_of_long_documents(spark):
+    long = [" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 20000), ("b", 9000), ("c", 3000))]
+    rows = [(1, long[0], "a"), (2, long[1], "b"), (3, " " + long[2] + "\n", None), (4, None, "a"), (5, "x  y", "b"), (5, "x  y", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = {r.source_size: r.target for r in mix_sources(docs).collect()}
+    targets = {"a": targets[20000], "b": targets[9004], None: targets[3000]}
+    for mix in (mixed_blocks(docs), resample_documents(spark, docs)):
+        words = {source: [] for source in targets}
+        for r in mix.collect():
+            words[r.source] += r.text.split()
+        for source, target in targets.items():
+            given = {w for _, text, s in rows if s == source for w in (text or "").split()}
+            assert abs(len(words[source]) - target) <= 0.5 and set(words[source]) <= given
+            assert target < len(given) or set(words[source]) == given
+
+
 def test_plan_places_every_piece_once_without_overflow():
     draw = np.random.default_rng(6)
     counts = draw.integers(0, 40, 101) * (draw.random(101) < 0.5)

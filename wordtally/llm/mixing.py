@@ -7,7 +7,8 @@ beyond its quota go to sources that drew too few, so every source ends at its
 target.  The n-th slot of a source takes the block that a pseudorandom
 permutation of that source's block numbers puts at place n, with a fresh
 permutation for each further pass over the source.  Blocks and the documents
-in them are then joined by block number.
+in them are then joined by block number, and the drawn words are cut from the
+documents' texts.
 
 Everything is a DataFrame expression.  No step needs all rows of a source in
 one task: positions come from sums over hash buckets, and joins run on
@@ -25,6 +26,8 @@ from wordtally.session import checkpoint_root, materialize
 from wordtally.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A word with the blanks after it; the first one also has those before it.
+SPACED_WORD = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
 SLOTS_PER_TASK = 1 << 20
@@ -137,16 +140,15 @@ def draw_slots(sources: DataFrame, seed: int) -> DataFrame:
             .unionByName(free.join(missing, "spare").select("shard", "source_no", "slot")))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weight_cycle: tuple[float, ...] = (1, 2, 3), most_passes: int = 3, seed: int = 0) -> DataFrame:
-    """``(id, size, source_size, target, taken)`` for every row of ``docs``.
+def draw_blocks(docs: DataFrame, id_col: str, text_col: str, source_col: str, weight_cycle: tuple[float, ...],
+                most_passes: int, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Placed documents, their drawn words, and the sources of a mix.
 
-    ``size`` counts words, ``target`` is the number of words the row's source
-    gives to the mix and ``taken`` how many of this row's words the mix
-    holds, repeats counted: at most ``most_passes`` times its size.  Null and
-    blank texts have size 0 and take no part; a null source is a source of
-    its own; repeated rows are mixed like others.  The same input and seed
-    give the same mix.
+    The first has a row ``(id, size, start, source_no, source_size, target)``
+    for every row of ``docs``.  The second has a row for every document in
+    every slot: ``id``, ``start``, ``source_no``, ``shard``, ``slot``,
+    ``turn`` (the pass over the source) and the words ``low`` to ``high - 1``
+    of the document.  The third has ``source`` and ``source_no``.
     """
     checkpoint_root(docs.sparkSession)
     sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
@@ -162,49 +164,105 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                .checkpoint(eager=True))
     rows = placed.alias("p").join(sources.alias("s"), F.expr("p.source <=> s.source")).select(
         "p.id", "p.size", "p.start", "s.source_no", "s.source_size", "s.target")
-    if sources.agg(F.sum("quota")).first()[0]:
-        # The last block of a source may be short; it ends every pass, so the
-        # words before a slot are known and the last slot stops at the target.
-        whole = F.expr(f"source_size div {BLOCK_WORDS}")
-        slots = (draw_slots(sources.select("source_no", "quota"), seed).join(
-            sources.select("source_no", "source_size", "words", "blocks"), "source_no")
-            .withColumn("turn", F.expr("slot div blocks")).withColumn("place", F.expr("slot % blocks"))
-            .withColumn("block", F.when(F.col("place") < whole, _permuted(
-                F.col("place"), F.greatest(whole, F.lit(1)), F.col("source_no"), F.col("turn"), F.lit(seed)))
-                .otherwise(F.col("place")))
-            .withColumn("left", F.expr(f"words - turn * source_size - place * {BLOCK_WORDS}"))
-            .select("source_no", "block", (F.col("block") * length).alias("low"),
-                    (F.col("block") * length + F.least("left", length)).alias("high")))
-        pieces = rows.withColumn("block", F.explode_outer(F.expr(
-            f"IF(size > 0, sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS}), NULL)")))
-        overlap = F.greatest(F.lit(0), F.least(F.expr("start + size"), "high") - F.greatest("start", "low"))
-        mixed = (pieces.join(slots, ["source_no", "block"], "left")
-                 .groupBy("id", "size", "start", "source_no", "source_size", "target")
-                 .agg(F.sum(F.when(F.col("low").isNull(), 0).otherwise(overlap)).alias("taken")))
-        # Rows without words share their start with others: one row each.
-        empty = rows.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
-        rows = mixed.where("size > 0").unionByName(empty)
-    else:
-        rows = rows.withColumn("taken", F.lit(0).cast("long"))
-    return rows.select(F.col("id").alias(id_col), "size", "source_size", "target", "taken")
+    if not sources.agg(F.sum("quota")).first()[0]:
+        nothing = rows.where("false").select("id", "start", "source_no", *(
+            F.lit(0).cast("long").alias(c) for c in ("shard", "slot", "turn", "low", "high")))
+        return rows, nothing, sources
+    # The last block of a source may be short; it ends every pass, so the
+    # words before a slot are known and the last slot stops at the target.
+    whole = F.expr(f"source_size div {BLOCK_WORDS}")
+    slots = (draw_slots(sources.select("source_no", "quota"), seed).join(
+        sources.select("source_no", "source_size", "words", "blocks"), "source_no")
+        .withColumn("turn", F.expr("slot div blocks")).withColumn("place", F.expr("slot % blocks"))
+        .withColumn("block", F.when(F.col("place") < whole, _permuted(
+            F.col("place"), F.greatest(whole, F.lit(1)), F.col("source_no"), F.col("turn"), F.lit(seed)))
+            .otherwise(F.col("place")))
+        .withColumn("left", F.expr(f"words - turn * source_size - place * {BLOCK_WORDS}"))
+        .select("source_no", "shard", "slot", "turn", "block", (F.col("block") * length).alias("from"),
+                (F.col("block") * length + F.least("left", length)).alias("to")))
+    pieces = rows.where("size > 0").select("id", "size", "start", "source_no", F.explode(F.expr(
+        f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})")).alias("block"))
+    drawn = pieces.join(slots, ["source_no", "block"]).select(
+        "id", "start", "source_no", "shard", "slot", "turn",
+        (F.greatest("start", "from") - F.col("start")).alias("low"),
+        (F.least(F.expr("start + size"), "to") - F.col("start")).alias("high")).where("high > low")
+    return rows, drawn, sources
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                weight_cycle: tuple[float, ...] = (1, 2, 3), most_passes: int = 3, seed: int = 0) -> DataFrame:
+    """``(id, size, source_size, target, taken)`` for every row of ``docs``.
+
+    ``size`` counts words, ``target`` is the number of words the row's source
+    gives to the mix and ``taken`` how many of this row's words the mix
+    holds, repeats counted: at most ``most_passes`` times its size.  Null and
+    blank texts have size 0 and take no part; a null source is a source of
+    its own; repeated rows are mixed like others.  The same input and seed
+    give the same mix.
+    """
+    rows, drawn, _ = draw_blocks(docs, id_col, text_col, source_col, weight_cycle, most_passes, seed)
+    # Rows without words share their start with others, but have nothing drawn.
+    taken = drawn.groupBy("id", "start", "source_no").agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
+    mixed = rows.where("size > 0").join(taken, ["id", "start", "source_no"], "left").unionByName(
+        rows.where("size = 0").withColumn("taken", F.lit(0).cast("long")))
+    return mixed.select(F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def cut_words(text: Column, ranges: Column) -> Column:
+    """The words ``low`` to ``high - 1`` of ``text`` for each of ``ranges``, with the blanks after them."""
+    words = F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0))
+    # The outer transform has one element, so that the text is split once for all ranges.
+    return F.transform(F.array(words), lambda found: F.transform(ranges, lambda r: F.array_join(
+        F.slice(found, (r["low"] + 1).cast("int"), (r["high"] - r["low"]).cast("int")), "")))[0]
+
+
+def mixed_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                 weight_cycle: tuple[float, ...] = (1, 2, 3), most_passes: int = 3, seed: int = 0) -> DataFrame:
+    """The mix itself: ``(shard, source, slot, n_words, text)`` for every drawn block.
+
+    ``slot`` numbers the blocks of a source.  The parts of different documents
+    in a block are separated by an empty line.  Sources and targets are those
+    of ``mix_sources``.
+    """
+    # Rows with the same digest are equal, so either's text serves both.
+    named = docs.select(F.md5(F.to_json(F.struct(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text")))).alias("id"),
+        F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    _, drawn, sources = draw_blocks(named, "id", "text", "source", weight_cycle, most_passes, seed)
+    ranges = drawn.groupBy("id", "start", "source_no").agg(
+        F.collect_list(F.struct("shard", "slot", "low", "high")).alias("ranges"))
+    texts = named.groupBy("id").agg(F.first("text").alias("text"))
+    parts = (ranges.join(texts, "id").select("start", "source_no", F.explode(F.arrays_zip(
+        F.col("ranges").alias("range"), cut_words(F.col("text"), F.col("ranges")).alias("text"))).alias("part"))
+        .select("source_no", "part.range.shard", "part.range.slot", F.struct(
+            "start", (F.col("part.range.high") - F.col("part.range.low")).alias("n_words"), "part.text").alias("part")))
+    blocks = parts.groupBy("source_no", "shard", "slot").agg(
+        F.sum("part.n_words").alias("n_words"), F.array_sort(F.collect_list("part")).alias("parts"))
+    return blocks.join(F.broadcast(sources.select("source_no", "source")), "source_no").select(
+        "shard", F.col("source").alias(source_col), "slot", "n_words", F.array_join("parts.text", "\n\n").alias(text_col))
 
 
 def resample_documents(spark: SparkSession, docs: DataFrame, sf_dir: str = "") -> DataFrame:
-    """Repeat or leave out whole documents so that the sources meet their targets.
+    """Repeat, cut or leave out documents so that the sources meet their targets.
 
-    A document appears ``taken / size`` times, the fraction rounded up or
-    down by a hash of its row, so sources keep their shares.  Columns stay.
+    Every pass over a source gives one row for each unbroken run of drawn
+    words of a document: the whole document, or the parts the mix takes.
+    ``n_chars`` follows the text if there is one; other columns stay.
     """
     row = "_row_number_"
     numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    dither = F.pmod(F.xxhash64(row, F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
-    copies = (mix_sources(numbered, id_col=row).where("taken > 0")
-              .select(row, F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + dither).cast("int").alias("_copies_")))
-    return (numbered.join(copies.where("_copies_ > 0"), row)
-            .withColumn("_copy_", F.explode(F.sequence(F.lit(1), F.col("_copies_"))))
-            .select(*docs.columns))
+    _, drawn, _ = draw_blocks(numbered, row, "text", "source", (1, 2, 3), 3, 0)
+    # A run starts where no other block's words end, and ends where none start.
+    runs = (drawn.groupBy(F.col("id").alias(row), "turn")
+            .agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
+            .select(row, F.arrays_zip(F.array_sort(F.array_except("lows", "highs")).alias("low"),
+                                      F.array_sort(F.array_except("highs", "lows")).alias("high")).alias("_runs_")))
+    parts = numbered.join(runs, row).withColumn("text", F.explode(cut_words(F.col("text"), F.col("_runs_"))))
+    if "n_chars" in docs.columns:
+        parts = parts.withColumn("n_chars", F.length("text").cast("long"))
+    return parts.select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document a mix of all sources takes."""
-    return mix_sources(read_table(spark, data_dir, "documents"))
+    """The blocks of text of a mix of all sources."""
+    return mixed_blocks(read_table(spark, data_dir, "documents"))
