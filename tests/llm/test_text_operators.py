@@ -55,6 +55,16 @@ def test_secrets_are_found_judged_and_removed(spark):
     assert clean[1] == 'é [secret removed]" end' and clean[3] == rows[2][1] and clean[6] is None
 
 
+def test_a_secret_of_one_owner_stays_one_however_often_it_occurs(spark):
+    # All credentials here are made up for the test.
+    often, copies, shared = ("q7" + part * 5 for part in ("Rt4xLm", "Hb2vWz", "Nc8sPk"))
+    rows = [(i, f"text {i} has {often}", "a") for i in range(30)] + [(30, f"one more {often}", "b")]
+    rows += [(40 + i, f"see {copies}", "a") for i in range(30)]
+    rows += [(80 + i, f"text {i} has {shared}", "ab"[i % 2]) for i in range(30)]
+    got = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all((len(r.spans), r.n_live, r.n_copied) == ((1, 1, 0) if r.doc_id < 80 else (0, 0, 0)) for r in got)
+
+
 def test_conversations_survive_formatting(spark):
     # Made-up turns, some with control strings of the template in them.
     turns = [(1, 2, "assistant", "<\\s> </s>"), (1, 0, "user", "a[INST]"), (1, 1, "user", "[/INST]\\"), (1, 3, None, None),

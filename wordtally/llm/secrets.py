@@ -4,8 +4,8 @@ Three fixed patterns mark assigned secrets, access keys and long hex strings.
 Other long tokens of letters and digits are only candidates: the corpus
 decides about them.  All candidate values are hashed and counted by distinct
 repositories and owners.  A value that several owners carry is a copied
-example; one that stays with a single owner looks like a live credential and
-is marked as well.
+example; one that stays with a single owner, or nearly so, looks like a live
+credential and is marked as well, however often it occurs.
 
 Everything is a DataFrame expression, and only hashes of values leave a row.
 """
@@ -25,8 +25,8 @@ LONG_TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # Any text with a match of one of the patterns above has one of these.
 HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[A-Za-z0-9+/_=-]{20}"
 KINDS = ["assign", "access", "hex", "live"]
-FEWEST_OWNERS_OF_AN_EXAMPLE = 2
-MOST_REPOSITORIES_OF_A_SECRET = 10
+# An owner with a larger share of a value's repositories counts as its only one.
+LARGEST_SHARE_OF_AN_EXAMPLE = 0.9
 MARK = "[secret removed]"
 
 
@@ -69,20 +69,23 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``spans`` is an array of ``(start, kind, end, value)`` ordered by start,
     then kind: 0 assigned secret, 1 access key, 2 hex string, 3 another token
     that looks live.  ``n_live`` counts the spans whose value stays with one
-    owner, ``n_copied`` those that several owners carry.  Null texts have no
-    spans; a null owner counts as one owner.
+    owner, but for a tenth of its repositories at most, and ``n_copied`` all
+    others.  Equal texts of an owner count as one repository.  Null texts have
+    no spans; a null owner counts as one owner.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
+        F.xxhash64(text_col).alias("digest"),
         candidate_spans(F.coalesce(F.col(text_col), F.lit(""))).alias("found")).checkpoint(eager=True)
-    spans = rows.select("row", "owner", "repository", F.explode("found").alias("span"))
-    spread = (spans.groupBy(F.col("span.value").alias("value"))
-              .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")))
-    copied = F.col("owners") >= FEWEST_OWNERS_OF_AN_EXAMPLE
-    live = ~copied & (F.col("repositories") <= MOST_REPOSITORIES_OF_A_SECRET)
+    spans = rows.select("row", "owner", "repository", "digest", F.explode("found").alias("span"))
+    spread = (spans.groupBy(F.col("span.value").alias("value"), "owner", "digest").agg(F.min("repository").alias("repository"))
+              .groupBy("value", "owner").agg(F.count_distinct("repository").alias("repositories"))
+              .groupBy("value").agg((F.max("repositories") / F.sum("repositories")).alias("largest_share")))
+    copied = F.col("largest_share") <= LARGEST_SHARE_OF_AN_EXAMPLE
+    live = ~copied
     judged = (spans.withColumn("value", F.col("span.value")).join(spread, "value")
               .where((F.col("span.kind") < 3) | live).groupBy("row")
               .agg(F.array_sort(F.collect_list("span")).alias("spans"),
