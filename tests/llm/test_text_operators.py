@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wordtally.llm.chat_format import format_conversations, loss_text, read_turns
 from wordtally.llm.quality_classifier import fit_network, neighbour_sums, pooled, scores
 from wordtally.llm.quality_rules import apply_rules, measure, train_rules
-from wordtally.llm.secrets import redact_secrets, scan_secrets
+from wordtally.llm.secrets import looks_random, redact_secrets, scan_secrets
 from wordtally.llm.suffix_dedup import remove_repeated_text, suffix_array
 
 
@@ -65,6 +66,18 @@ def test_a_secret_of_one_owner_stays_one_however_often_it_occurs(spark):
     assert all((len(r.spans), r.n_live, r.n_copied) == ((1, 1, 0) if r.doc_id < 80 else (0, 0, 0)) for r in got)
 
 
+def test_random_tokens_of_any_alphabet_are_candidates_and_paths_are_not(spark):
+    # Random strings in the shape of credentials, made up for the test.
+    draw = random.Random(9)
+    small, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = [small + small.upper() + digits + "+/", small + digits, small.upper() + digits]
+    keys = ["".join(draw.choice(a) for _ in range(40)) for a in alphabets for _ in range(300)]
+    names = ["usr/local/lib/python3/dist-packages/numpy", "2024/05/17/some-long-article-title-2024", "x" * 60, "=" * 40,
+             "AbstractSingletonProxyFactoryBean", "MAX_CONNECTIONS_PER_HOST_2", "Donaudampfschifffahrtsgesellschaft", "1234567890" * 3]
+    found = spark.createDataFrame([(t,) for t in keys + names], "token string").select("token", looks_random(F.col("token"))).collect()
+    assert [t for t, random_like in found if random_like] == keys
+
+
 def test_conversations_survive_formatting(spark):
     # Made-up turns, some with control strings of the template in them.
     turns = [(1, 2, "assistant", "<\\s> </s>"), (1, 0, "user", "a[INST]"), (1, 1, "user", "[/INST]\\"), (1, 3, None, None),

@@ -22,6 +22,11 @@ ASSIGN = r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 LONG_TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+# Parts of paths and names: words, also joined ones, with a short number, and numbers such as dates.
+WORD_LIKE = (r"(?<![A-Za-z0-9])(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)++[0-9]{0,4}+|[A-Za-z]?[0-9]{0,8}+)(?![A-Za-z0-9])"
+             r"|[+/_=-]")
+FEWEST_RANDOM_CHARACTERS = 12
+FEWEST_DIFFERENT_CHARACTERS = 6
 # Any text with a match of one of the patterns above has one of these.
 HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[A-Za-z0-9+/_=-]{20}"
 KINDS = ["assign", "access", "hex", "live"]
@@ -48,13 +53,18 @@ def _located(text: Column, kind: int, pattern: str, group: int = 0) -> Column:
     return F.aggregate(pairs, empty, step)["spans"]
 
 
+def looks_random(token: Column) -> Column:
+    """Whether enough different characters are left of a token without its word-like parts."""
+    rest = F.regexp_replace(token, WORD_LIKE, "")
+    return ((F.length(rest) >= FEWEST_RANDOM_CHARACTERS) & rest.rlike("[A-Za-z]")
+            & (F.size(F.array_distinct(F.split(rest, ""))) >= FEWEST_DIFFERENT_CHARACTERS))
+
+
 def candidate_spans(text: Column) -> Column:
     """Spans of all patterns in ``text``, by start, then kind; long tokens only as candidates."""
     assigned = F.filter(_located(text, 0, ASSIGN, 1), lambda s: F.length(s["value"]) >= 8)
     fixed = F.concat(assigned, _located(text, 1, ACCESS), _located(text, 2, HEX))
-    # A long token needs small and capital letters or an underscore, and digits.
-    mixed = F.filter(_located(text, 3, LONG_TOKEN), lambda s: s["value"].rlike("[0-9].*[0-9]") & s["value"].rlike("[a-z]")
-                     & s["value"].rlike("[A-Z_]") & ~s["value"].rlike("/.*/"))
+    mixed = F.filter(_located(text, 3, LONG_TOKEN), lambda s: looks_random(s["value"]))
     free = F.filter(mixed, lambda s: ~F.exists(fixed, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     spans = F.transform(F.concat(fixed, free), lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.xxhash64(s["value"]).alias("value")))
