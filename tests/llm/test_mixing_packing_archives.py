@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from wordtally.llm.mixing import mix_sources, mixed_blocks, resample_documents
-from wordtally.llm.packing import encoder, pack_pieces, plan_sequences, read_tokenizer, tokenize_pieces
+from wordtally.llm.packing import encoder, fewest_fillings, fewest_sequences, pack_pieces, plan_sequences, read_tokenizer, tokenize_pieces
 from wordtally.llm.warc import read_pages, read_records, write_archives
 from wordtally.session import materialize, new_work_dir
 
@@ -60,6 +60,45 @@ def test_plan_places_every_piece_once_without_overflow():
     assert len(fill) <= 1.05 * (counts * np.arange(101)).sum() / 100 + 1
 
 
+def fewest_by_trying_all(pieces, room):
+    """Place every piece in turn in each open sequence or a new one."""
+    fewest = len(pieces)
+
+    def place(at, spaces):
+        nonlocal fewest
+        if len(spaces) >= fewest:
+            return
+        if at == len(pieces):
+            fewest = len(spaces)
+            return
+        for space in sorted(set(spaces)):
+            if space >= pieces[at]:
+                rest = list(spaces)
+                rest[rest.index(space)] -= pieces[at]
+                place(at + 1, rest)
+        place(at + 1, [*spaces, room - pieces[at]])
+    place(0, [])
+    return fewest
+
+
+def test_search_finds_the_fewest_sequences():
+    draw = np.random.default_rng(12)
+    for _ in range(300):
+        room = int(draw.integers(5, 40))
+        pieces = sorted(draw.integers(1, room + 1, int(draw.integers(0, 10))).tolist(), reverse=True)
+        counts = np.bincount(pieces, minlength=room + 1)
+        found = fewest_fillings(counts, room)
+        assert (sum((n * np.bincount(f, minlength=room + 1) for f, n in found), np.zeros(room + 1, int)) == counts).all()
+        assert all(sum(f) <= room for f, _ in found)
+        assert sum(n for _, n in found) == fewest_by_trying_all(pieces, room) >= fewest_sequences(counts, room)
+
+
+def test_search_returns_from_a_filling_that_fits_at_first():
+    counts = np.zeros(101, dtype=np.int64)
+    counts[[51, 41, 27, 22, 19]], counts[[40, 30]] = 100, 200
+    assert sum(n for _, n in fewest_fillings(counts, 100)) == 300
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_packed_tokens_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
