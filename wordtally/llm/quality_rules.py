@@ -101,10 +101,14 @@ def measure(texts: list[bytes], weights: np.ndarray | None = None):
             grams, _ = _block_features(data, hashes, owner, n)
             values = weights[grams]
             n_words, n_pairs = len(begins), len(begins) - 1
+            # Pairs and runs that reach into the next text count for neither.
+            values[n_words:n_words + n_pairs][owner[1:] != owner[:-1]] = 0
             raw[first:last] = (np.bincount(owner, weights=values[:n_words], minlength=n)
                                + np.bincount(owner[:-1], weights=values[n_words:n_words + n_pairs], minlength=n))
             for run in (values[n_words + n_pairs:n_words + n_pairs + len(data) - 2], values[n_words + n_pairs + len(data) - 2:]):
                 full = np.concatenate((run, np.zeros(len(data) - len(run), dtype=run.dtype)))
+                for left in range(1, len(data) - len(run) + 1):
+                    full[starts[1:] - left] = 0
                 raw[first:last] += np.add.reduceat(full, starts[:-1], dtype=np.float64)
             raw[first:last] /= np.maximum(np.diff(starts), 1)
     return counts, raw
