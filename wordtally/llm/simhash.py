@@ -2,10 +2,12 @@
 
 Fingerprints are looked up by deletion-variant signatures.  A fingerprint is
 cut into so few segments that two fingerprints within the allowed distance
-must have one segment that differs by at most one bit.  Each segment is
-indexed once per bit position with that bit left out, so such a pair meets on
-an equal key; an equality join brings the pair together and the distance of
-the whole fingerprints decides.
+must have one segment that differs by at most one bit.  A segment is indexed
+once per bit position with that bit left out, so such a pair meets on an equal
+key; an equality join brings the pair together and the distance of the whole
+fingerprints decides.  Where two segments share two differing bits, either the
+first one differs by at most one bit or the second one is equal, so the second
+needs no variants.
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordtally.llm.row_ids import free_name, with_row_ids
 from wordtally.operators.graph import connected_components
+from wordtally.operators.joins import broadcast_if_small
 from wordtally.session import checkpoint_root, materialize, ship_by_value
 from wordtally.sources.tables import read_table
 
@@ -55,16 +59,13 @@ def text_fingerprint(text: Column, shingle_words: int) -> Column:
 
 
 def _segment_keys(max_bits: int) -> Column:
-    """Keys of ``fp``: every segment with each of its bits left out in turn."""
-    segments = max_bits // 2 + 1
-    width = BITS // segments
+    """Keys of ``fp``: the first segment with each of its bits left out in turn, and the second as it is."""
+    if max_bits == 1:
+        return F.expr(f"transform(sequence(0, {BITS - 1}), i -> xxhash64(i, fp & ~shiftleft(1L, i)))")
+    half = BITS // 2
     return F.expr(f"""
-        explode(transform(sequence(0, {segments * width - 1}), i -> named_struct(
-            'slot', i,
-            'rest', shiftrightunsigned(fp, i div {width} * {width}) & {(1 << width) - 1}L
-                    & ~shiftleft(1L, i % {width}))))""") if segments > 1 else F.expr(f"""
-        explode(transform(sequence(0, {BITS - 1}), i -> named_struct(
-            'slot', i, 'rest', fp & ~shiftleft(1L, i))))""")
+        concat(transform(sequence(0, {half - 1}), i -> xxhash64(i, shiftrightunsigned(fp, {half}) & ~shiftleft(1L, i))),
+               array(xxhash64({half}, fp & {(1 << half) - 1}L)))""")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -76,26 +77,30 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     that grows with the square of the group, so its members are linked
     through the values one bit away from them instead: two fingerprints are
     within two bits exactly if such neighbourhoods meet, and each meeting
-    point needs only links to its smallest member.
+    point needs only links to its smallest member.  At most 65 different
+    fingerprints meet at a point.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
+    checkpoint_root(fingerprints.sparkSession)
     distance = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
-    indexed = fingerprints.select("fp", _segment_keys(max_bits).alias("key")).select("fp", "key.*")
-    shared = (indexed.groupBy("slot", "rest")
-              .agg(F.min("fp").alias("src"), F.max("fp").alias("dst"), F.count("*").alias("n"))
+    # Few short rows become many here, so they are first dealt out to all tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    indexed = fingerprints.repartition(tasks, "fp").select("fp", F.explode(_segment_keys(max_bits)).alias("key"))
+    shared = (indexed.groupBy("key").agg(F.min("fp").alias("src"), F.max("fp").alias("dst"), F.count("*").alias("n"))
               .where("n > 1").checkpoint(eager=True))
     pairs = shared.where("n = 2").where(distance <= max_bits).select("src", "dst").distinct()
-    crowded = (indexed.join(shared.where("n > 2").select("slot", "rest"), ["slot", "rest"])
-               .select("fp").distinct())
+    crowded = (indexed.join(broadcast_if_small(shared.where("n > 2").select("key")), "key", "left_semi")
+               .select("fp").distinct().checkpoint(eager=True))
     if max_bits == 2:
-        near = F.expr(f"explode(concat(array(fp), transform(sequence(0, {BITS - 1}), i -> fp ^ shiftleft(1L, i))))")
-        meeting = crowded.select("fp", near.alias("point"))
+        near = F.expr(f"concat(array(fp), transform(sequence(0, {BITS - 1}), i -> fp ^ shiftleft(1L, i)))")
     else:
-        meeting = crowded.select("fp", _segment_keys(1).alias("point"))
-    smallest = meeting.groupBy("point").agg(F.min("fp").alias("src"), F.count("*").alias("n")).where("n > 1")
-    stars = (meeting.join(smallest, "point").where("fp != src")
+        near = _segment_keys(1)
+    meeting = crowded.repartition(tasks, "fp").select("fp", F.explode(near).alias("point"))
+    stars = (meeting.withColumn("src", F.min("fp").over(Window.partitionBy("point"))).where("fp != src")
              .select("src", F.col("fp").alias("dst")).distinct())
+    if max_bits == 1:
+        stars = stars.where(distance <= 1)
     return pairs.unionByName(stars)
 
 
@@ -124,10 +129,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str = "") -> DataFrame:
     """Keep one document of each near-duplicate group; columns stay as they are."""
-    row = "_row_number_"
-    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    row = free_name(docs, "_row_number_")
+    numbered = with_row_ids(docs, row)
     groups = near_duplicates(numbered, id_col=row)
-    dropped = groups.where(F.col(row) != F.col("component_id")).select(row)
+    # Written first, so that its size is known when it meets the texts and a short list moves to them.
+    dropped = materialize(groups.where(F.col(row) != F.col("component_id")).select(row), "near-duplicates")
     return numbered.join(dropped, row, "left_anti").drop(row)
 
 
