@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wordtally.llm.chat_format import format_conversations, loss_text, read_turns
 from wordtally.llm.quality_classifier import fit_network, neighbour_sums, pooled, scores
-from wordtally.llm.quality_rules import apply_rules, measure, train_rules
+from wordtally.llm.quality_rules import FEATURES, apply_rules, hashed_counts, measure, train_rules
 from wordtally.llm.secrets import looks_random, redact_secrets, scan_secrets
 from wordtally.llm.suffix_dedup import remove_repeated_text, suffix_array
 
@@ -49,19 +49,22 @@ def test_secrets_are_found_judged_and_removed(spark):
     rows = [(1, f'é token = "0123456789abcdef0123456789abcdef" end', "a", 0), (2, f"see {live} there", "a", 0),
             (3, f"use {copied} here", "a", 0), (4, f"use {copied} here", "b", 0), (5, "secret: short", "b", 0),
             (6, None, None, None), (7, "AKIA" + "B" * 16 + " x", None, 0)]
+    rows += [(10 + i, f"use {copied} here", f"owner {i}", 0) for i in range(3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in scan_secrets(docs).collect()}
-    assert spans == {1: [(0, 2, 43), (2, 11, 43)], 2: [(3, 4, 4 + len(live))], 3: [], 4: [], 5: [], 6: [], 7: [(1, 0, 20)]}
+    assert spans == {1: [(0, 2, 43), (2, 11, 43)], 2: [(3, 4, 4 + len(live))], 3: [], 4: [], 5: [], 6: [], 7: [(1, 0, 20)],
+                     10: [], 11: [], 12: []}
     clean = {r.doc_id: r.text for r in redact_secrets(spark, docs).collect()}
     assert clean[1] == 'é [secret removed]" end' and clean[3] == rows[2][1] and clean[6] is None
 
 
 def test_a_secret_of_one_owner_stays_one_however_often_it_occurs(spark):
     # All credentials here are made up for the test.
-    often, copies, shared = ("q7" + part * 5 for part in ("Rt4xLm", "Hb2vWz", "Nc8sPk"))
+    often, copies, two, shared = ("q7" + part * 5 for part in ("Rt4xLm", "Hb2vWz", "Jd5kTy", "Nc8sPk"))
     rows = [(i, f"text {i} has {often}", "a") for i in range(30)] + [(30, f"one more {often}", "b")]
     rows += [(40 + i, f"see {copies}", "a") for i in range(30)]
-    rows += [(80 + i, f"text {i} has {shared}", "ab"[i % 2]) for i in range(30)]
+    rows += [(70 + i, f"text {i} has {two}", "ab"[i]) for i in range(2)]
+    rows += [(80 + i, f"text {i} has {shared}", "abcdef"[i % 6]) for i in range(30)]
     got = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert all((len(r.spans), r.n_live, r.n_copied) == ((1, 1, 0) if r.doc_id < 80 else (0, 0, 0)) for r in got)
 
@@ -110,3 +113,16 @@ def test_quality_counts_and_verdict(spark):
     net = fit_network(vectors, pooled(texts[:100], vectors), truth[:100])
     assert ((scores(texts[100:] + [b""], net)[:100] >= 0.5) == truth[100:]).mean() > 0.9
     assert not re.search("nan", str(scores([b""], net)))
+
+
+def test_quality_of_a_text_does_not_depend_on_its_neighbours():
+    draw = np.random.default_rng(7)
+    weights = draw.normal(size=FEATURES).astype(np.float32)
+    texts = [b"one two three", b"", b"a", b"ab", "é \n x y".encode(), b"abc def", b"b" * 40]
+    alone = [measure([text], weights)[1][0] for text in texts]
+    for order in (range(7), [6, 5, 4, 3, 2, 1, 0], [3, 1, 1, 2, 0, 3, 6]):
+        together = measure([texts[i] for i in order], weights)[1]
+        assert np.allclose(together, [alone[i] for i in order], atol=1e-9)
+    for text, raw in zip(texts, alone):
+        slots, amounts = hashed_counts(text)  # what fitting sees
+        assert np.isclose(raw, (weights[slots] * amounts).sum(), atol=1e-5)

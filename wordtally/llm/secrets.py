@@ -3,9 +3,9 @@
 Three fixed patterns mark assigned secrets, access keys and long hex strings.
 Other long tokens of letters and digits are only candidates: the corpus
 decides about them.  All candidate values are hashed and counted by distinct
-repositories and owners.  A value that several owners carry is a copied
-example; one that stays with a single owner, or nearly so, looks like a live
-credential and is marked as well, however often it occurs.
+repositories and owners.  A value that many owners carry, none of them most of
+it, is a widely copied example; any other looks like a live credential and is
+marked as well, however often it occurs.
 
 Everything is a DataFrame expression, and only hashes of values leave a row.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtally.llm.row_ids import free_name, with_row_ids
 from wordtally.session import checkpoint_root, materialize
 from wordtally.sources.tables import read_table
 
@@ -30,8 +31,9 @@ FEWEST_DIFFERENT_CHARACTERS = 6
 # Any text with a match of one of the patterns above has one of these.
 HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[A-Za-z0-9+/_=-]{20}"
 KINDS = ["assign", "access", "hex", "live"]
-# An owner with a larger share of a value's repositories counts as its only one.
-LARGEST_SHARE_OF_AN_EXAMPLE = 0.9
+# A value is a widely copied example from this many owners on, if none has a larger share of its repositories.
+FEWEST_OWNERS_OF_AN_EXAMPLE = 5
+LARGEST_SHARE_OF_AN_EXAMPLE = 0.5
 MARK = "[secret removed]"
 
 
@@ -78,9 +80,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``spans`` is an array of ``(start, kind, end, value)`` ordered by start,
     then kind: 0 assigned secret, 1 access key, 2 hex string, 3 another token
-    that looks live.  ``n_live`` counts the spans whose value stays with one
-    owner, but for a tenth of its repositories at most, and ``n_copied`` all
-    others.  Equal texts of an owner count as one repository.  Null texts have
+    that looks live.  ``n_copied`` counts the spans whose value is a widely
+    copied example, and ``n_live`` all others.  Equal texts of an owner count as one repository.  Null texts have
     no spans; a null owner counts as one owner.
     """
     checkpoint_root(docs.sparkSession)
@@ -93,8 +94,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spans = rows.select("row", "owner", "repository", "digest", F.explode("found").alias("span"))
     spread = (spans.groupBy(F.col("span.value").alias("value"), "owner", "digest").agg(F.min("repository").alias("repository"))
               .groupBy("value", "owner").agg(F.count_distinct("repository").alias("repositories"))
-              .groupBy("value").agg((F.max("repositories") / F.sum("repositories")).alias("largest_share")))
-    copied = F.col("largest_share") <= LARGEST_SHARE_OF_AN_EXAMPLE
+              .groupBy("value").agg(F.count("*").alias("owners"), (F.max("repositories") / F.sum("repositories")).alias("largest_share")))
+    copied = (F.col("owners") >= FEWEST_OWNERS_OF_AN_EXAMPLE) & (F.col("largest_share") <= LARGEST_SHARE_OF_AN_EXAMPLE)
     live = ~copied
     judged = (spans.withColumn("value", F.col("span.value")).join(spread, "value")
               .where((F.col("span.kind") < 3) | live).groupBy("row")
@@ -114,20 +115,21 @@ def _listed(spans: Column) -> Column:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str = "") -> DataFrame:
     """Replace every marked span by a fixed mark; ``n_chars`` follows if there is one, other columns stay."""
-    row = "_row_number_"
-    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    found = (scan_secrets(numbered.withColumn("_source_", F.col("source")), id_col=row, owner_col="_source_")
-             .where(F.size("spans") > 0).select(row, F.col("spans").alias("_spans_")))
+    row, marked = free_name(docs, "_row_number_"), free_name(docs, "_spans_")
+    numbered = with_row_ids(docs, row)
+    # Written first, so that its size is known when it meets the texts and a short list moves to them.
+    found = materialize(scan_secrets(numbered, id_col=row).where(F.size("spans") > 0).select(
+        row, F.col("spans").alias(marked)), "secrets")
 
     def cut(done, span):
         gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(
             span["start"] >= done["at"], F.concat(done["parts"], F.array(gap, F.lit(MARK)))).otherwise(done["parts"]).alias("parts"))
-    kept = F.aggregate("_spans_", F.expr("struct(0 AS at, CAST(array() AS array<string>) AS parts)"), cut)
+    kept = F.aggregate(marked, F.expr("struct(0 AS at, CAST(array() AS array<string>) AS parts)"), cut)
     text = F.concat(F.array_join(kept["parts"], ""), F.substring(F.col("text"), kept["at"] + 1, F.length("text")))
-    clean = numbered.join(found, row, "left").withColumn("text", F.when(F.col("_spans_").isNull(), F.col("text")).otherwise(text))
+    clean = numbered.join(found, row, "left").withColumn("text", F.when(F.col(marked).isNull(), F.col("text")).otherwise(text))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("_spans_").isNull(), F.col("n_chars")).otherwise(
+        clean = clean.withColumn("n_chars", F.when(F.col(marked).isNull(), F.col("n_chars")).otherwise(
             F.length("text").cast("long")))
     return clean.select(*docs.columns)
 
