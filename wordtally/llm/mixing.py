@@ -22,7 +22,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtally.session import checkpoint_root, materialize
+from wordtally.llm.row_ids import free_name, with_row_ids
+from wordtally.session import checkpoint_root
 from wordtally.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -249,20 +250,20 @@ def resample_documents(spark: SparkSession, docs: DataFrame, sf_dir: str = "") -
     words of a document: the whole document, or the parts the mix takes.
     ``n_chars`` follows the text if there is one; other columns stay.
     """
-    row = "_row_number_"
-    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    row, chosen = free_name(docs, "_row_number_"), free_name(docs, "_runs_")
+    numbered = with_row_ids(docs, row)
     _, drawn, _ = draw_blocks(numbered, row, "text", "source", (1, 2, 3), 3, 0)
     # A run starts where no other block's words end, and ends where none start.
     runs = (drawn.groupBy(F.col("id").alias(row), "turn")
             .agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
             .select(row, F.arrays_zip(F.array_sort(F.array_except("lows", "highs")).alias("low"),
-                                      F.array_sort(F.array_except("highs", "lows")).alias("high")).alias("_runs_")))
-    parts = numbered.join(runs, row).withColumn("text", F.explode(cut_words(F.col("text"), F.col("_runs_"))))
+                                      F.array_sort(F.array_except("highs", "lows")).alias("high")).alias(chosen)))
+    parts = numbered.join(runs, row).withColumn("text", F.explode(cut_words(F.col("text"), F.col(chosen))))
     if "n_chars" in docs.columns:
         parts = parts.withColumn("n_chars", F.length("text").cast("long"))
     return parts.select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blocks of text of a mix of all sources."""
-    return mixed_blocks(read_table(spark, data_dir, "documents"))
+    """How much of every document a mix of all sources takes."""
+    return mix_sources(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"]))
