@@ -18,7 +18,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +42,7 @@ NO_ID = 1 << 63
 FORMS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15)]
 COUNTS = np.array([count for count, _ in FORMS])
 ESCAPE = (1 << 15) - 1
-CACHED_PARTS = 1 << 20
+CACHED_PARTS = 1 << 19
 LONGEST_CACHED_PART = 64
 
 
@@ -129,7 +128,7 @@ def read_segments(content: bytes) -> Iterator[tuple[dict[str, int], list[int | N
 
 
 class PartIds(dict):
-    """Token ids of text parts without spaces, each encoded once.
+    """Token ids, as bytes, of text parts without spaces, each encoded once.
 
     The vocabulary drops white space and no token spans it, so a text's ids
     are those of its parts in order.
@@ -141,17 +140,17 @@ class PartIds(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def __missing__(self, part: str) -> list[int]:
-        ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+    def __missing__(self, part: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
         if len(part) <= LONGEST_CACHED_PART:
             if len(self) >= CACHED_PARTS:
                 self.clear()
             self[part] = ids
         return ids
 
-    def of(self, text: str, end_token: int) -> np.ndarray:
+    def of(self, text: str) -> np.ndarray:
         parts = text.replace("\n", " ").split(" ")
-        return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, parts)), [end_token]), dtype=np.uint32)
+        return np.frombuffer(b"".join(map(self.__getitem__, parts)), dtype=np.uint32)
 
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> str:
@@ -168,10 +167,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
     repeated rows are all written.  Null and empty texts have the end token
     only.  An empty table gives files without segments.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    # A worker process keeps this dictionary between its tasks, and with it the parts it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": tokenizer_json})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, partition, first = PartIds(shared.value), TaskContext.get().partitionId(), 0
+        held, partition, first = shared.value, TaskContext.get().partitionId(), 0
+        known = held.get("parts")
+        if known is None:
+            known = held["parts"] = PartIds(held["vocabulary"])
         names, parts, size = [], [], 0
 
         def finished():
@@ -179,7 +182,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 names.append(name)
-                parts.append(known.of(text.as_py() or "", end_token))
+                parts.append(np.append(known.of(text.as_py() or ""), np.uint32(end_token)))
                 size += len(parts[-1])
                 if size >= SEGMENT_IDS:
                     yield finished()
@@ -188,7 +191,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
             yield finished()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    (rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    (rows.repartitionByRange("id").sortWithinPartitions("id", "text")
      .mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", SEGMENT_END).option("maxRecordsPerFile", SEGMENTS_PER_FILE).text(path))
 
