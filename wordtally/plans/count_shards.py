@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from wordtally.operators.ranking import top_k
 from wordtally.session import new_work_dir
-from wordtally.sinks.stored_tables import read_stored, write_version
-from wordtally.sources.count_shards import effective_rows, merged_counts
+from wordtally.sources.count_shards import merged_counts
 from wordtally.sources.tables import read_table
 
-SHARD_TABLE_SCHEMA = "year int, word string, written_at timestamp, cnt bigint, shard string"
+SHARD_TABLE_SCHEMA = "year int, word string, written_at timestamp, cnt bigint, shard string, delivery bigint"
 SHARD_COLUMNS = ["shard", "written_at", "case_sensitive", "stop_list", "year", "word", "cnt"]
 
 
@@ -34,24 +33,20 @@ def top_words_from_count_shards(spark: SparkSession, data_dir: str, k: int = 100
 def upsert_shard_deliveries(deliveries: DataFrame, table_path: str) -> None:
     """Merge deliveries into the stored count table at ``table_path``.
 
-    The table holds ``(shard, year, word, written_at, cnt)``, partitioned by
-    shard.  For every shard in ``deliveries`` the newest delivery among the
-    stored and the incoming ones wins and replaces all of the shard's rows;
-    a delivery applied twice, or an older one applied later, changes
-    nothing.  Only the partitions of the incoming shards get a new version.
+    The table is plain Parquet with a folder per shard and delivery.  A
+    delivery that comes again replaces itself, so nothing stored has to be
+    read; ``read_shard_table`` shows every shard's newest delivery.
     """
-    spark = deliveries.sparkSession
-    incoming = deliveries.select("shard", "year", "word", "written_at", "cnt")
-    stored = read_stored(spark, table_path, SHARD_TABLE_SCHEMA, "shard").select(
-        "shard", "year", "word", "written_at", "cnt")
-    touched = incoming.select("shard").distinct()
-    candidates = incoming.unionByName(stored.join(touched, "shard", "left_semi"))
-    write_version(effective_rows(candidates), table_path, "shard")
+    rows = deliveries.select("year", "word", "written_at", "cnt", "shard", F.unix_micros("written_at").alias("delivery"))
+    (rows.dropDuplicates(["shard", "delivery", "year", "word"]).hint("rebalance", "shard", "delivery")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard", "delivery").parquet(table_path))
 
 
 def read_shard_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_stored(spark, table_path, SHARD_TABLE_SCHEMA, "shard").select(
-        "shard", "year", "word", "written_at", "cnt")
+    """``(shard, year, word, written_at, cnt)`` of the newest delivery of every shard."""
+    stored = spark.read.schema(SHARD_TABLE_SCHEMA).parquet(table_path)
+    newest = stored.groupBy("shard").agg(F.max("delivery").alias("delivery"))
+    return stored.join(newest, ["shard", "delivery"], "left_semi").select("shard", "year", "word", "written_at", "cnt")
 
 
 def shard_delivery_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

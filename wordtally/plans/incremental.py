@@ -1,11 +1,9 @@
 """Stored per-year word counts maintained one news day (or a batch of days) at a time.
 
-The store is a Parquet table partitioned by year.  Each year partition holds
-two kinds of rows: count rows ``(word, cnt)`` and ledger rows
-``(merged_day)`` naming the days already added.  Counts and ledger of a year
-are written together in one committed version of its partition, so after a
-stop the store either has a day's counts and its ledger row or neither;
-merging the day again then adds it exactly once.
+The store is a Parquet table partitioned by year with the word counts of every
+merged day.  All rows of a day are in one file, and a file is either there or
+not, so after a stop a day is stored whole or not at all.  A day that is there
+is never added again; yearly counts are sums over its days.
 """
 
 from __future__ import annotations
@@ -18,24 +16,28 @@ from wordtally.operators.joins import broadcast_if_small
 from wordtally.operators.tokens import kept_tokens
 from wordtally.plans.corpus import DEFAULT_STOP_LIST
 from wordtally.session import new_work_dir
-from wordtally.sinks.stored_tables import read_stored, write_version
+from wordtally.sinks.batches import read_batches
 from wordtally.sources.headlines import distinct_posts
 from wordtally.sources.stop_lists import load_stop_words
 from wordtally.sources.tables import read_table
 
-STORE_SCHEMA = "word string, cnt bigint, merged_day date, year int"
+STORE_SCHEMA = "merged_day date, word string, cnt bigint, year int"
+
+
+def stored_days(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``(merged_day, word, cnt, year)``; a day also has one row without word."""
+    return read_batches(spark, store_dir, STORE_SCHEMA).drop("batch")
 
 
 def merged_days(spark: SparkSession, store_dir: str) -> DataFrame:
-    """``(year, merged_day)``: the ledger of days already in the store."""
-    stored = read_stored(spark, store_dir, STORE_SCHEMA, "year")
-    return stored.where(F.col("merged_day").isNotNull()).select("year", "merged_day")
+    """``(year, merged_day)``: the days already in the store."""
+    return stored_days(spark, store_dir).where("word IS NULL").select("year", "merged_day")
 
 
 def merged_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """``(year, word, cnt)``: the stored totals."""
-    stored = read_stored(spark, store_dir, STORE_SCHEMA, "year")
-    return stored.where(F.col("word").isNotNull()).select("year", "word", "cnt")
+    stored = stored_days(spark, store_dir).where("word IS NOT NULL")
+    return stored.groupBy("year", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def merge_days(spark: SparkSession, data_dir: str, store_dir: str, days: DataFrame | None = None,
@@ -43,9 +45,9 @@ def merge_days(spark: SparkSession, data_dir: str, store_dir: str, days: DataFra
     """Add the kept-word counts of the given news days to the store.
 
     ``days`` holds a ``news_date`` column (all days with posts if None).
-    Days already in the ledger are skipped, so re-running a day, or a batch
-    of days, changes nothing.  Only the partitions of the years those days
-    belong to get a new version.  Returns the newly merged days.
+    Days already in the store are skipped, so re-running a day, or a batch
+    of days, changes nothing.  Stored rows are neither read nor rewritten.
+    Returns the newly merged days.
 
     Days are chosen before copies of posts are removed, so only their posts
     are shuffled, and the span of ``days`` reaches the Parquet reader.
@@ -62,18 +64,10 @@ def merge_days(spark: SparkSession, data_dir: str, store_dir: str, days: DataFra
     if new_days.isEmpty():
         return new_days
     stop = load_stop_words(spark, data_dir, stop_list)
-    delta = count_words(kept_tokens(fresh, stop, "headline", keep=("year",)), by=("year",))
-    touched = F.broadcast(new_days.select("year").distinct())
-    stored = read_stored(spark, store_dir, STORE_SCHEMA, "year").join(touched, "year", "left_semi")
-    old_counts = stored.where(F.col("word").isNotNull()).select("year", "word", "cnt")
-    totals = (old_counts.unionByName(delta).groupBy("year", "word")
-              .agg(F.sum("cnt").cast("long").alias("cnt"))
-              .select("word", "cnt", F.lit(None).cast("date").alias("merged_day"), "year"))
-    ledger_rows = (stored.where(F.col("merged_day").isNotNull()).select("year", "merged_day")
-                   .unionByName(new_days)
-                   .select(F.lit(None).cast("string").alias("word"), F.lit(None).cast("long").alias("cnt"),
-                           "merged_day", "year"))
-    write_version(totals.unionByName(ledger_rows), store_dir, "year")
+    counts = count_words(kept_tokens(fresh, stop, "headline", keep=("year", "news_date")), by=("year", "news_date"))
+    rows = counts.select(F.col("news_date").alias("merged_day"), "word", "cnt", "year").unionByName(
+        new_days.select("merged_day", F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("cnt"), "year"))
+    rows.repartition("merged_day").write.mode("append").partitionBy("year").parquet(store_dir)
     return new_days
 
 
