@@ -9,7 +9,9 @@ BLANKS = " \t\n\r"
 NAMED_ENTITIES = {"amp": "&", "quot": '"', "apos": "'", "lt": "<", "gt": ">"}
 ENTITY = r"(?i:&(?:amp|quot|apos|lt|gt|#0*[0-9]{1,7}|#x0*[0-9a-f]{1,6});)"
 # A Python bytes literal written as text: b'...' or b"...".
-BYTES_LITERAL = r"""(?s)^b(['"])(.*)\1$"""
+BYTES_LITERAL = r"""(?s)^b(['"])(.*)\1\z"""
+# Decoding drops one byte-order mark, so that a character that is one itself stays.
+UTF32_MARK = "0000FEFF"
 
 
 def _character(entity: Column) -> Column:
@@ -18,7 +20,7 @@ def _character(entity: Column) -> Column:
     digits = F.regexp_extract(name, "^#x?0*([0-9a-f]+)$", 1)
     code = F.when(name.startswith("#x"), F.conv(digits, 16, 10)).when(name.startswith("#"), digits).cast("long")
     valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-    found = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    found = F.when(valid, F.decode(F.unhex(F.concat(F.lit(UTF32_MARK), F.lpad(F.hex(code), 8, "0"))), "UTF-32"))
     for known, character in NAMED_ENTITIES.items():
         found = F.when(name == known, F.lit(character)).otherwise(found)
     return F.coalesce(found, entity)

@@ -46,8 +46,8 @@ def stop_list_files_merge(spark: SparkSession, data_dir: str, k: int = 100) -> D
     found = {r[0] for r in entries.select("list_name").distinct().collect()}
     if missing := sorted(names - found):
         raise FileNotFoundError(f"no readable list file for: {', '.join(missing)}")
-    if differing := entry_differences(entries, stored).count():
-        log.warning("%d stop entries are only in the files or only in the table", differing)
+    for row in entry_differences(entries, stored).orderBy("list_name", "entry").toLocalIterator():
+        log.warning("stop list %s: entry %r is only in the %s", row.list_name, row.entry, row.only_in)
     stop = StopWords(entries.select(F.col("entry").alias("word")).distinct(), entries.count())
     tokens = remove_stop_words(tokenize(read_posts(spark, data_dir, ["headline"]), "headline"), stop)
     return top_k(count_words(tokens), k).select("rank", "word", "cnt")
