@@ -53,7 +53,8 @@ def test_repair_text(spark):
     cases = {
         " b'Oil &amp; gas' ": "Oil & gas", 'b"x"': "x", "b'": "b'", "b'x\"": "b'x\"", "b'b'x''": "b'x'",
         "&amp;quot; &LT;&#39;&#x27;&#X27;&#0039;": "&quot; <''''", "&#0; &#xD800; &#x110000; &amp &nbsp;": "&#0; &#xD800; &#x110000; &amp &nbsp;",
-        "&#128512;&#xe9;": "\U0001f600é", "a\r\n\tb\n": "a b", "&#32;x&#10;": "x", "": "", None: None, "50% $1 \\n": "50% $1 \\n"}
+        "&#128512;&#xe9;": "\U0001f600é", "a\r\n\tb\n": "a b", "&#32;x&#10;": "x", "": "", None: None, "50% $1 \\n": "50% $1 \\n",
+        "a&#65279;b": "a\ufeffb", "b'x'\u2028": "b'x'\u2028"}
     rows = spark.createDataFrame([(k, v) for k, v in cases.items()], "text string, want string")
     wrong = rows.withColumn("got", repair_text("text")).where(~F.col("got").eqNullSafe(F.col("want")))
     assert wrong.collect() == []
