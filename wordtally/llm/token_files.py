@@ -16,6 +16,7 @@ follows every segment.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -44,6 +45,10 @@ COUNTS = np.array([count for count, _ in FORMS])
 ESCAPE = (1 << 15) - 1
 CACHED_PARTS = 1 << 19
 LONGEST_CACHED_PART = 64
+# Special tokens begin so; their letters must stay as they are.
+SPECIAL_START = "<|"
+# Between a word and the comma or full stop after it.
+LAST_MARK = re.compile("(?<=[a-z])(?=[,.] )")
 
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,7 +154,11 @@ class PartIds(dict):
         return ids
 
     def of(self, text: str) -> np.ndarray:
-        parts = text.replace("\n", " ").split(" ")
+        text = text.replace("\n", " ")
+        if SPECIAL_START not in text:
+            # The vocabulary ignores case and keeps words and marks apart, so fewer parts serve all texts.
+            text = LAST_MARK.sub(" ", text.encode().lower().decode())
+        parts = text.split(" ")
         return np.frombuffer(b"".join(map(self.__getitem__, parts)), dtype=np.uint32)
 
 
