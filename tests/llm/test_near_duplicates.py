@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from wordtally.llm.embedding_dedup import near_duplicate_vectors
+from wordtally.llm.embedding_dedup import count_links, near_duplicate_vectors
 from wordtally.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicates
 from wordtally.operators.graph import connected_components
 
@@ -76,3 +76,9 @@ def test_close_pairs_are_found_in_a_crowd_of_loosely_similar_vectors(spark):
         got = near_duplicate_vectors(rows).toPandas().sort_values("vec_id")
         expected = (units @ units.T >= 0.9).sum(axis=1) - 1
         assert expected.sum() >= n and (got.n_links.to_numpy() == expected).mean() >= 0.998
+
+
+def test_tiles_of_a_group_are_spread_over_tasks(spark):
+    rows = spark.createDataFrame([(1, 1, [1.0, 0.0], 1)], "v long, group long, vector array<double>, copies long")
+    plan = count_links(rows, 0.9)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan

@@ -9,8 +9,8 @@ A vector has met all others that share its first d bits, where d depends on
 how crowded its place is.  A pair at the least cosine shares d bits with a
 known chance, so the chance that a vector still misses such a partner is known
 after every pass.  Vectors above the allowed chance go through further passes,
-in which those already grouped together are not compared again.  Once passes
-would cost more than comparing all remaining vectors, that is done instead.
+in which those already grouped together are not compared again.  Once further
+passes would cost more than comparing all vectors that are left, that is done instead.
 
 Equal vectors are merged before the passes.  After them, the links of every
 vector are counted inside its group: a group whose members all lie within
@@ -188,7 +188,7 @@ def linked_groups(distinct: DataFrame, least_cosine: float, recall: float, windo
     left = distinct.select("v", "vector", F.col("v").alias("group"), F.lit(0.0).alias("missed"))
     count = left.count()
     passes, first, links = passes_for(count, least_cosine, recall, window), 0, None
-    while count > max(TILE, 2 * window * passes):
+    while count > (max(TILE, 2 * window * passes) if first else 1):
         found = materialize(sorted_passes(left, least_cosine, first, passes, window), "pass-links")
         fresh = found.where("src != dst").select("src", "dst")
         links = connected_components(fresh if links is None else fresh.unionByName(links)).select(
@@ -237,8 +237,10 @@ def count_links(grouped: DataFrame, least_cosine: float) -> DataFrame:
             linked &= own[:, None] != own[None, :]
         return pd.DataFrame({"v": tile.v, "links": linked @ copies})
 
-    counted = (mixed.select("v", "group", "vector", "copies", "own", "a", "b").groupBy("group", "a", "b")
-               .applyInPandas(count, "v long, links long").groupBy("v").agg((F.sum("links") - 1).alias("links")))
+    # Rows arrive placed by group; without the repartition all tiles of a large group would stay in one task.
+    counted = (mixed.select("v", "group", "vector", "copies", "own", "a", "b").repartition("group", "a", "b")
+               .groupBy("group", "a", "b").applyInPandas(count, "v long, links long")
+               .groupBy("v").agg((F.sum("links") - 1).alias("links")))
     return rows.where("full").select("v", (F.col("members") - 1).alias("links")).unionByName(counted)
 
 
