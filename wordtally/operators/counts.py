@@ -27,3 +27,15 @@ def merge_counts(*tables: DataFrame, keys=("word",), cnt_col: str = "cnt") -> Da
 def token_total(tokens: DataFrame) -> DataFrame:
     """One row, ``n``: the number of token rows."""
     return tokens.agg(F.count(F.lit(1)).alias("n"))
+
+
+def keep_frequent(counts: DataFrame, limit: int, cnt_col: str = "cnt") -> DataFrame:
+    """At most ``limit`` rows of ``counts``, each lowered by the largest count that has to go.
+
+    Applied each time new counts are merged into kept ones, this bounds the
+    table however many words arrive: over all rounds together a count loses at
+    most 1 / (``limit`` + 1) of all occurrences, and a word that is missing had
+    no more than that (the Misra-Gries bound).  ``counts`` is read twice.
+    """
+    over = counts.orderBy(F.col(cnt_col).desc()).offset(limit).limit(1).agg(F.max(cnt_col)).first()[0] or 0
+    return counts.where(F.col(cnt_col) > over).withColumn(cnt_col, F.col(cnt_col) - over)
