@@ -9,8 +9,9 @@ from wordtally.operators.ranking import score_key, top_k
 from wordtally.operators.tokens import kept_tokens
 from wordtally.plans.corpus import DEFAULT_STOP_LIST
 from wordtally.session import new_work_dir
-from wordtally.sources.headlines import read_posts
+from wordtally.sources.headlines import distinct_posts, read_posts
 from wordtally.sources.stop_lists import StopWords, load_stop_words
+from wordtally.sources.tables import read_table
 
 SEARCHES = ("oil prices", "police protest", "nuclear talks", "climate summit", "Refugees at the border")
 # BM25's usual constants: how fast repeats of a word stop counting, and how much long posts lose.
@@ -55,5 +56,8 @@ def headline_search(spark: SparkSession, data_dir: str, searches=SEARCHES, stop_
     index_dir = new_work_dir(spark, "word-index")
     posts, stop = read_posts(spark, data_dir), load_stop_words(spark, data_dir, stop_list)
     write_word_index(posts, stop, index_dir)
-    best = F.broadcast(search(spark, index_dir, searches, stop))
-    return posts.join(best, "post_id").select("query", "rank", "post_id", "headline", "score")
+    best = search(spark, index_dir, searches, stop).checkpoint(eager=True)
+    # Only the few found posts are fetched, so only their copies have to be removed.
+    rows = read_table(spark, data_dir, "headlines", ["post_id", "headline"])
+    found = distinct_posts(rows.join(F.broadcast(best.select("post_id").distinct()), "post_id", "left_semi"))
+    return found.join(F.broadcast(best), "post_id").select("query", "rank", "post_id", "headline", "score")
