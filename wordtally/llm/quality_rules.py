@@ -27,6 +27,8 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 KEEP_AT = 0.3
 TRAINING_ROWS = 3000
+# Feature counts that one part of a fitting step covers.
+FIT_ENTRIES = 1 << 18
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -136,9 +138,17 @@ def fit_logistic(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
     if len(np.unique(labels)) < 2:
         always = 4.0 if not len(labels) or labels[0] == 1 else -4.0
         return np.zeros(FEATURES, dtype=np.float32), 1.0, always
-    slots = np.concatenate([r[0] for r in rows])
-    values = np.concatenate([r[1] for r in rows]) * np.float32(10)
-    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[0]) for r in rows])
+    sizes = np.array([len(slots) for slots, _ in rows])
+    # A few rows at a time, so that each step's working arrays stay small.
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // FIT_ENTRIES)) + 1
+    parts = [(slice(first, last), np.concatenate([r[0] for r in rows[first:last]]),
+              np.concatenate([r[1] for r in rows[first:last]]) * np.float32(10))
+             for first, last in zip([0, *cuts], [*cuts, len(rows)])]
+
+    def scores(part: slice, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+        owner = np.repeat(np.arange(part.stop - part.start), sizes[part])
+        return np.bincount(owner, weights=weights[slots] * values, minlength=part.stop - part.start) + bias
+
     fitted = np.arange(len(rows)) % 4 != 0
     if len(np.unique(labels[fitted])) < 2 or len(np.unique(labels[~fitted])) < 2:
         fitted = np.ones(len(rows), dtype=bool)
@@ -147,13 +157,15 @@ def fit_logistic(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
     weights, bias = np.zeros(FEATURES, dtype=np.float32), np.float32(0)
     mean, square = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, steps + 1):
-        score = np.bincount(owner, weights=weights[slots] * values, minlength=len(rows)) + bias
-        error = (1 / (1 + np.exp(-score)) - labels) * importance
-        slope = np.append(np.bincount(slots, weights=error.astype(np.float32)[owner] * values, minlength=FEATURES), error.sum())
+        slope = np.zeros(FEATURES + 1)
+        for part, slots, values in parts:
+            error = (1 / (1 + np.exp(-scores(part, slots, values))) - labels[part]) * importance[part]
+            slope[:-1] += np.bincount(slots, weights=np.repeat(error.astype(np.float32), sizes[part]) * values, minlength=FEATURES)
+            slope[-1] += error.sum()
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         change = 0.3 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-7)
         weights, bias = (weights * 0.999 - change[:-1]).astype(np.float32), bias - np.float32(change[-1])
-    score = np.bincount(owner, weights=weights[slots] * values, minlength=len(rows)) + bias
+    score = np.concatenate([scores(*part) for part in parts])
     held = ~fitted if not fitted.all() else fitted
     a, b = calibrate(score[held], labels[held])
     return (weights * 10 * a).astype(np.float32), 1.0, float(bias * a + b)
