@@ -29,8 +29,9 @@ def test_files_hold_the_ids_of_the_tokenizer_in_order(spark):
     known = Tokenizer.from_str(vocabulary)
     # Made-up texts: odd blanks, combining marks, special strings, other scripts, a very long text.
     texts = ["It's  a\n\n test's end x\x1cy\x85z ", None, "", "e ́é ΣΣ <|endoftext|>a <|start oftext|>", "wort " * 90000,
-             "中文 \U0001f600‍️ 123 4a5", "x" * 5000, "'ll ' ll", "End, of. Text., (so), É, x.\ny <|STARTOFTEXT|>", "End, of. Text., (so), É, x.\ny A\u0301, I\u0307. ", "a", "a"]
-    rows = [(i * 37 % 11 - 4, text, "extra") for i, text in enumerate(texts)] + [(None, "no id", "extra"), (3, "again", None), (3, "again", None)]
+             "中文 \U0001f600‍️ 123 4a5", "x" * 5000, "'ll ' ll", "End, of. Text., (so), É, x.\ny <|STARTOFTEXT|>", "End, of. Text., (so), É, x.\ny A\u0301, I\u0307. ", "a", "a",
+             "straße größe$$$ año.*** ÿ÷ø ª µ_^`a don't wörter's (x) a\u0308b ¿qué?"]
+    rows = [(i * 37 % 13 - 4, text, "extra") for i, text in enumerate(texts)] + [(None, "no id", "extra"), (3, "again", None), (3, "again", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, partition string").repartition(5)
     path = new_work_dir(spark, "tokens") + "/ids"
     write_token_files(docs, path, vocabulary)

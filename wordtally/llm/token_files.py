@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -49,6 +50,8 @@ LONGEST_CACHED_PART = 64
 SPECIAL_START = "<|"
 # Between a word and the comma or full stop after it.
 LAST_MARK = re.compile("(?<=[a-z])(?=[,.] )")
+# Small letters, then marks but the apostrophe: the vocabulary's clean-up leaves both as they are.
+WORD_AND_MARKS = re.compile(r"([a-zß-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,11 +145,23 @@ class PartIds(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merges = self.tokenizer.model
+        # How the vocabulary spells the bytes of letters beyond ASCII.
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelled = {code: spelling.pre_tokenize_str(chr(code))[0][0] for code in range(ord("ß"), ord("ÿ") + 1)}
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
+        if plain := WORD_AND_MARKS.fullmatch(part):
+            word, marks = plain.groups()
+            if not word.isascii():
+                word = word.translate(self.spelled)
+            found = [token.id for run in (word, marks) if run for token in self.merges.tokenize(run)]
+        else:
+            found = self.tokenizer.encode(part, add_special_tokens=False).ids
+        ids = array("I", found).tobytes()
         if len(part) <= LONGEST_CACHED_PART:
             if len(self) >= CACHED_PARTS:
                 self.clear()
