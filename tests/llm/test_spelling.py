@@ -2,7 +2,7 @@
 
 import random
 
-from wordtally.llm.spelling import LONGEST_GRAM, document_spelling, listed_grams, spelling_variants
+from wordtally.llm.spelling import LONGEST_GRAM, document_spelling, listed_grams, one_edit_pairs, spelling_variants
 
 
 def one_edit(a, b):
@@ -38,6 +38,11 @@ def test_variants_match_brute_force(spark):
     assert got == expected(counts)
 
 
+def test_index_of_words_is_not_broadcast(spark):
+    plan = one_edit_pairs(spark.createDataFrame([("house", 9), ("mouse", 3)], "word string, n long").coalesce(1))
+    assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pairs_share_a_listed_gram_whatever_is_frequent():
     draw = random.Random(9)
     for _ in range(3000):

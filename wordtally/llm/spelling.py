@@ -103,7 +103,9 @@ def one_edit_pairs(vocabulary: DataFrame, longest: int = LONGEST_GRAM) -> DataFr
     partners = lists.withColumn("step", F.explode(F.expr("array((0, 0), (1, 0), (1, 1))"))).select(
         F.col("word").alias("a"), F.col("n").alias("a_n"), F.xxhash64(
             "gram", F.col("place") + F.col("step.col2"), F.col("size") + F.col("step.col1")).alias("key"))
-    pairs = partners.join(lists.select(F.col("word").alias("b"), F.col("n").alias("b_n"), key), "key")
+    # Spark estimates the index as small as the vocabulary, though it has many rows a word; it must not be broadcast.
+    entries = lists.select(F.col("word").alias("b"), F.col("n").alias("b_n"), key)
+    pairs = partners.join(entries.hint("merge"), "key")
     return (pairs.where("(length(a) < length(b) OR a < b) AND levenshtein(a, b, 1) = 1")
             .select("a", "a_n", "b", "b_n").distinct())
 
