@@ -1,52 +1,25 @@
 """Word counts per news section from two streams: posts, and section labels that get revised.
 
-The state of the query holds every post's text and latest label.  When a post
-arrives, or its label changes, the state tells what to add and what to take
-back, so a relabelled post moves without reading any stored post again.
+The state of the query holds every post's text and latest label.  A stored
+table remembers the section under which each post was last counted.  When a
+post arrives, or its label changes, the two tell what to add and what to take
+back, so a relabelled post moves without reading any stored text again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordtally.operators.tokens import kept_tokens
-from wordtally.session import ship_by_value
-from wordtally.sinks.batches import read_batches, write_batch
+from wordtally.session import checkpoint_root
+from wordtally.sinks.batches import newest_rows, read_batches, write_batch
 from wordtally.sources.stop_lists import StopWords
 from wordtally.streaming.sources import LABEL_SCHEMA, headline_stream
 
-ship_by_value(__name__)
-
 CHANGES_SCHEMA = "section string, word string, cnt bigint"
-STATE_SCHEMA = "landed boolean, headline string, section string, assigned bigint"
-NOT_LABELLED = -(1 << 63)
-
-
-def follow_post(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """``(headline, section, times)``: what one post's new rows add (1) and take back (-1).
-
-    Rows are posts (``assigned`` is NOT_LABELLED) or labels.  Copies of a post
-    and labels older than the known one change nothing.
-    """
-    landed, headline, section, assigned = state.get if state.exists else (False, None, None, NOT_LABELLED)
-    before = (landed, section)
-    for rows in batches:
-        for text, label, at in zip(rows.headline, rows.section, rows.assigned):
-            if at == NOT_LABELLED and not landed:
-                landed, headline = True, None if pd.isna(text) else text
-            elif at > assigned:
-                section, assigned = None if pd.isna(label) else label, int(at)
-    state.update((landed, headline, section, assigned))
-    changes = []
-    if landed and before != (landed, section):
-        changes = [(headline, section, 1)] + ([(headline, before[1], -1)] if before[0] else [])
-    yield pd.DataFrame(changes, columns=["headline", "section", "times"])
+COUNTED_SCHEMA = "post_id bigint, section string"
 
 
 def start_section_counts(spark: SparkSession, posts_dir: str, labels_dir: str, stop: StopWords, checkpoint_dir: str,
@@ -56,23 +29,32 @@ def start_section_counts(spark: SparkSession, posts_dir: str, labels_dir: str, s
     Each batch writes its changes of counts to ``table_dir``, replacing those
     of an earlier try; ``read_section_counts`` sums them up.
     """
+    checkpoint_root(spark)
     posts = headline_stream(spark, posts_dir, max_files).select(
-        "post_id", "headline", F.lit(None).cast("string").alias("section"), F.lit(NOT_LABELLED).alias("assigned"))
-    labels = headline_stream(spark, labels_dir, max_files, LABEL_SCHEMA).select(
-        "post_id", F.lit(None).cast("string").alias("headline"), "section", F.unix_micros("assigned_at").alias("assigned"))
-    changes = posts.unionByName(labels.where("assigned IS NOT NULL")).groupBy("post_id").applyInPandasWithState(
-        follow_post, "headline string, section string, times bigint", STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        "post_id", F.lit(True).alias("landed"), "headline", F.lit(None).cast("timestamp").alias("assigned_at"),
+        F.lit(None).cast("string").alias("section"))
+    labels = headline_stream(spark, labels_dir, max_files, LABEL_SCHEMA).where("assigned_at IS NOT NULL").select(
+        "post_id", F.lit(False).alias("landed"), F.lit(None).cast("string").alias("headline"), "assigned_at", "section")
+    latest = posts.unionByName(labels).groupBy("post_id").agg(
+        F.max("landed").alias("landed"), F.max("headline").alias("headline"),
+        F.max(F.struct("assigned_at", "section"))["section"].alias("section"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        tokens = kept_tokens(batch, stop, keep=("section", "times"))
-        counts = tokens.groupBy("section", "word").agg(F.sum("times").alias("cnt"))
-        write_batch(counts.where("cnt != 0"), table_dir, batch_id)
-
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+        touched = batch.where("landed").select("post_id", "headline", "section").checkpoint(eager=True)
+        counted = read_batches(batch.sparkSession, f"{table_dir}/counted", COUNTED_SCHEMA).where(F.col("batch") < batch_id)
+        before = newest_rows(counted, ["post_id"]).select("post_id", F.col("section").alias("old"), F.lit(True).alias("known"))
+        moved = (touched.join(before, "post_id", "left").where("known IS NULL OR NOT section <=> old").checkpoint(eager=True))
+        changes = moved.select("headline", "section", F.lit(1).alias("times")).unionByName(
+            moved.where("known").select("headline", F.col("old").alias("section"), F.lit(-1).alias("times")))
+        counts = kept_tokens(changes, stop, keep=("section", "times")).groupBy("section", "word").agg(F.sum("times").alias("cnt"))
+        write_batch(moved.select("post_id", "section"), f"{table_dir}/counted", batch_id)
+        write_batch(counts.where("cnt != 0"), f"{table_dir}/changes", batch_id)
+
+    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(**trigger) if trigger else writer).foreachBatch(publish).start()
 
 
 def read_section_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(section, word, cnt)`` as of the last batch; posts without a section count under null."""
-    changes = read_batches(spark, table_dir, CHANGES_SCHEMA)
+    changes = read_batches(spark, f"{table_dir}/changes", CHANGES_SCHEMA)
     return changes.groupBy("section", "word").agg(F.sum("cnt").alias("cnt")).where("cnt != 0")
