@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from wordtally.operators.counts import count_words
@@ -27,6 +29,19 @@ def test_rankings_skip_months_without_posts(spark):
     assert fetch_ranks.monthly_rankings(counts.limit(0)).count() == 0
 
 
+def test_posts_are_stored_whole_and_not_word_by_word(spark, scratch_dir, monkeypatch):
+    # Made-up posts: the second one uses a word of the first, a month later.
+    posts = [(1, "oil war", dt.datetime(2010, 1, 5)), (2, "Oil, the OIL", dt.datetime(2010, 2, 5))]
+    spark.createDataFrame(posts, "post_id long, headline string, fetched_at timestamp").write.parquet(f"{scratch_dir}/headlines.parquet")
+    (spark.createDataFrame([("extended", 1, "the")], "list_name string, line_no long, entry string")
+     .write.parquet(f"{scratch_dir}/stop_entries.parquet"))
+    stored, keep = [], fetch_ranks.materialize
+    monkeypatch.setattr(fetch_ranks, "materialize", lambda df, name: stored.append(df.columns) or keep(df, name))
+    ranks = fetch_ranks.word_ranks_when_fetched(spark, scratch_dir)
+    assert sorted(map(tuple, ranks.collect())) == [(1, "oil", None), (1, "war", None), (2, "oil", 1)]
+    assert stored == [["post_id", "headline", "month"]]
+
+
 def test_look_up_of_a_stored_prefix(spark, sf_dir, scratch_dir):
     counts = count_words(headline_tokens(spark, sf_dir))
     completions.write_completions(counts, f"{scratch_dir}/table")

@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.time import utc_day
+from wordtally.operators.counts import count_words
+from wordtally.operators.pairs import post_words
 from wordtally.operators.ranking import frequency_order, number_rows
-from wordtally.plans.corpus import DEFAULT_STOP_LIST, headline_tokens
+from wordtally.operators.tokens import kept_tokens
+from wordtally.plans.corpus import DEFAULT_STOP_LIST, headline_posts
 from wordtally.session import materialize
+from wordtally.sources.stop_lists import load_stop_words
 
 WORD_RANKS_WHEN_FETCHED_SQL = r"""
 WITH posts AS (SELECT post_id, any_value(headline) AS h, date_trunc('month', timezone('UTC', any_value(fetched_at))) AS month
@@ -57,9 +61,9 @@ def word_ranks_when_fetched(spark: SparkSession, data_dir: str, stop_list=DEFAUL
     fetched; null if the word was new then.  The latest ranking follows from
     the fetch month, so the look-up is an equality join.
     """
-    day = utc_day("fetched_at")
-    tokens = headline_tokens(spark, data_dir, stop_list, by=("fetched_at",))
-    uses = materialize(tokens.groupBy("post_id", (F.year(day) * 12 + F.month(day)).alias("month"), "word")
-                       .agg(F.count(F.lit(1)).alias("cnt")), "post-words")
-    rankings = monthly_rankings(uses.groupBy("month", "word").agg(F.sum("cnt").alias("cnt")))
+    day, stop = utc_day("fetched_at"), load_stop_words(spark, data_dir, stop_list) if stop_list else None
+    posts = headline_posts(spark, data_dir, ("fetched_at",))
+    posts = materialize(posts.select("post_id", "headline", (F.year(day) * 12 + F.month(day)).alias("month")), "posts")
+    rankings = monthly_rankings(count_words(kept_tokens(posts, stop, keep=("month",)), by=("month",)))
+    uses = post_words(posts, stop, by=("month",))
     return uses.join(rankings, ["month", "word"], "left").select("post_id", "word", "rank")
