@@ -14,7 +14,7 @@ from conftest import rows_of, same_rows
 from pyspark.sql import functions as F
 
 from wordtally.functions.repair import repair_text
-from wordtally.plans.headline_search import search, write_word_index
+from wordtally.plans.headline_search import search, word_times, write_word_index
 from wordtally.plans.landed_corpus import corpus_records
 from wordtally.plans.repost_flow import REPOST_FLOW_BETWEEN_HOSTS_SQL, repost_flow_between_hosts
 from wordtally.plans.text_reports import write_word_reports
@@ -84,6 +84,14 @@ def test_search_matches_brute_force(spark, scratch_dir):
     assert got == [("The oil PRICES oil", rank + 1, i, pytest.approx(scores[i])) for rank, i in enumerate(best)]
 
 
+def test_repeated_words_are_counted_within_their_post(spark):
+    stop = StopWords(spark.createDataFrame([("the",)], "word string"), 1)
+    posts = spark.createDataFrame([(1, "Oil, the sea, oil"), (2, "the"), (3, None), (4, "sea")], "post_id long, headline string")
+    found = word_times(posts, stop)
+    assert rows_of(found) == [(1, "oil", 2, 3), (1, "sea", 1, 3), (4, "sea", 1, 1)]
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_reports_from_text_files(spark, scratch_dir):
     lines, first, second = (os.path.join(scratch_dir, n) for n in ("lines.txt", "first.txt", "second.txt"))
     for path, text in [(lines, LINES), (first, "the\r\nin"), (second, "and\nthe\n")]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.operators.ranking import score_key, top_k
-from wordtally.operators.tokens import kept_tokens
+from wordtally.operators.tokens import kept_tokens, kept_word_lists
 from wordtally.plans.corpus import DEFAULT_STOP_LIST
 from wordtally.session import new_work_dir
 from wordtally.sources.headlines import distinct_posts, read_posts
@@ -18,16 +18,29 @@ SEARCHES = ("oil prices", "police protest", "nuclear talks", "climate summit", "
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 
+def word_times(posts: DataFrame, stop: StopWords) -> DataFrame:
+    """``(post_id, word, times, length)``: each post's kept words with their occurrences, and the post's length in words.
+
+    ``posts`` has one row per post.  Repeats are counted within that row,
+    where sorting puts them side by side, so no task groups the words of all
+    its posts.
+    """
+    rows = kept_word_lists(posts, stop).select("post_id", F.array_sort("words").alias("words"))
+    places = F.transform("words", lambda word, i: F.struct(word.alias("word"), i.alias("at")))
+    first = F.filter(places, lambda p: ~F.get("words", p["at"] - 1).eqNullSafe(p["word"]))
+    last = F.filter(places, lambda p: ~F.get("words", p["at"] + 1).eqNullSafe(p["word"]))
+    times = F.zip_with(first, last, lambda a, b: F.struct(a["word"], (b["at"] - a["at"] + 1).cast("long")))
+    return rows.select("post_id", F.inline(times).alias("word", "times"), F.size("words").cast("long").alias("length"))
+
+
 def write_word_index(posts: DataFrame, stop: StopWords, index_dir: str) -> None:
-    """Write the index of ``(post_id, headline)`` posts to ``index_dir``.
+    """Write the index of ``(post_id, headline)`` posts, one row each, to ``index_dir``.
 
     ``words`` has one row per post and kept word with its occurrences and the
     post's length, sorted by word, so a search reads only the row groups that
     hold its words.  ``totals`` has the number of posts and their mean length.
     """
-    found = kept_tokens(posts, stop).groupBy("post_id", "word").agg(F.count("*").alias("times"))
-    lengths = found.groupBy("post_id").agg(F.sum("times").alias("length"))
-    (found.join(lengths, "post_id").repartitionByRange("word", "post_id").sortWithinPartitions("word", "post_id")
+    (word_times(posts, stop).repartitionByRange("word", "post_id").sortWithinPartitions("word", "post_id")
      .write.parquet(f"{index_dir}/words"))
     stored = posts.sparkSession.read.parquet(f"{index_dir}/words")
     stored.agg(F.count_distinct("post_id").alias("posts"),
